@@ -103,10 +103,12 @@ def default_horizon(txns: DataFrame) -> DataFrame:
 
 
 def _horizon_frame(txns: DataFrame, horizon) -> DataFrame:
-    """One-row frame holding the horizon date."""
+    """One-row frame holding the horizon date (``horizon`` may already be one)."""
     spark = txns.sparkSession
     if horizon is None:
         return default_horizon(txns)
+    if isinstance(horizon, DataFrame):
+        return horizon.select(F.col("horizon").cast("date").alias("horizon"))
     return spark.range(1).select(F.lit(horizon).cast("date").alias("horizon"))
 
 
@@ -204,3 +206,22 @@ def overdrawn_customers(txns: DataFrame) -> DataFrame:
                  F.count("*").alias("negative_rows"))
             .select("customer_id", F.col("first.txn_date").alias("first_negative_date"),
                     "min_balance", "negative_rows"))
+
+
+def closed_month_restatement(txns: DataFrame, added: DataFrame) -> DataFrame:
+    """Month-end balances that change when ``added`` ledger rows are merged in.
+
+    Both sides use the ledger's default horizon; added rows dated after it
+    are ignored. One row per (customer, end_of_month) whose balance differs or
+    exists on one side only.
+    """
+    h = default_horizon(txns)
+    cols = ["customer_id", "txn_date", "txn_type", "txn_amount", "id_transaction"]
+    merged = txns.select(*cols).unionByName(added.select(*cols))
+    old = month_end_balances_dense(txns, h).withColumnRenamed("closing_balance", "old_closing_balance")
+    new = month_end_balances_dense(merged, h).withColumnRenamed("closing_balance", "new_closing_balance")
+    both = old.join(new, ["customer_id", "end_of_month"], "full_outer")
+    return (both.where(~F.col("old_closing_balance").eqNullSafe(F.col("new_closing_balance")))
+            .select("customer_id", "end_of_month", "old_closing_balance", "new_closing_balance",
+                    (F.coalesce("new_closing_balance", F.lit(0))
+                     - F.coalesce("old_closing_balance", F.lit(0))).alias("difference")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import KNOWN_TYPES, canonical_type, signed_amount
+from ledgerlens.operators.sequence import dense_sequence
 
 # A block spans 2**16 consecutive posting ids: at most 65,536 rows per block.
 BLOCK_BITS = 16
@@ -81,8 +82,7 @@ def ledger_quality_checks(txns: DataFrame) -> DataFrame:
 
     # A row posts late when some row with a later business date has a smaller id:
     # compare each date's largest id with the smallest id of any later date.
-    per_date = txns.groupBy("txn_date").agg(F.min("id_transaction").alias("min_id"),
-                                            F.max("id_transaction").alias("max_id"))
+    per_date = txns.groupBy("txn_date").agg(F.min("id_transaction").alias("min_id"))
     later = Window.orderBy(F.col("txn_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # The per-date table has one row per calendar day, so a single ordered window is small.
     thresholds = per_date.withColumn("min_later_id", F.min("min_id").over(later))
@@ -101,29 +101,9 @@ def ledger_quality_checks(txns: DataFrame) -> DataFrame:
 def assign_dense_sequence_ids(txns: DataFrame) -> DataFrame:
     """Distinct ledger rows numbered 1, 2, ... in (txn_date, id_transaction) order.
 
-    Distributed dense numbering: rows are counted per (txn_date, blk) block;
-    the block table (at most one row per day and id block) gets prefix offsets
-    from a per-day window plus a per-day total window over calendar days; each
-    row adds its row number inside the block. No step holds more than one block
-    of rows, one day's blocks, or the list of days.
+    Numbered by ``dense_sequence`` with days as coarse buckets and posting-id
+    blocks as fine buckets, so no task sorts more than one block of rows.
     """
-    rows = (txns.select(*LEDGER_COLUMNS)
-            .withColumn("blk", block_of())
-            .repartition("txn_date", "blk")
-            .dropDuplicates())
-    blocks = rows.groupBy("txn_date", "blk").agg(F.count("*").alias("n"))
-    days = blocks.groupBy("txn_date").agg(F.sum("n").alias("day_n"))
-    day_offsets = days.withColumn(
-        "day_offset",
-        F.coalesce(F.sum("day_n").over(
-            Window.orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    block_offsets = (blocks.join(day_offsets.select("txn_date", "day_offset"), "txn_date")
-                     .withColumn("offset", F.col("day_offset") + F.coalesce(F.sum("n").over(
-                         Window.partitionBy("txn_date").orderBy("blk")
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                     .select("txn_date", "blk", "offset"))
-    within = rows.withColumn("pos", F.row_number().over(
-        Window.partitionBy("txn_date", "blk").orderBy("id_transaction")))
-    return (within.join(block_offsets, ["txn_date", "blk"])
-            .withColumn("seq_id", (F.col("offset") + F.col("pos")).cast("long"))
-            .select(*LEDGER_COLUMNS, "seq_id"))
+    rows = distinct_rows(txns)
+    return dense_sequence(rows, F.col("txn_date"), block_of(), ["id_transaction"]).select(
+        *LEDGER_COLUMNS, "seq_id")
