@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import floor_zero, month_start, trunc_div
+from ledgerlens.functions.columns import floor_zero, is_open_end, month_start, trunc_div
 from ledgerlens.operators import balances as B
 
 
@@ -168,3 +168,33 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
             .agg(F.max(F.struct("total", (-F.unix_date("day")).alias("neg"))).alias("best"))
             .select("txn_month", F.col("best.total").cast("long").alias("peak_data_allocated"),
                     F.date_from_unix_date(-F.col("best.neg")).alias("peak_date")))
+
+
+def node_at_month_end(dense: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Attach to each (customer_id, end_of_month) the node covering that day.
+
+    With several covering intervals, the one with the latest start_date, then
+    the smallest region_id and node_id, wins; customers on no node get NULLs.
+    A customer's intervals do not overlap in clean history, so the per-customer
+    join is bounded by its months times its intervals.
+    """
+    iv = (nodes.select("customer_id", "region_id", "node_id", "start_date", "end_date").dropDuplicates()
+          .withColumn("end_date", F.when(is_open_end("end_date"), F.lit(None).cast("date"))
+                      .otherwise(F.col("end_date"))))
+    keys = dense.select("customer_id", "end_of_month").distinct()
+    cover = (keys.join(iv, "customer_id")
+             .where((F.col("start_date") <= F.col("end_of_month"))
+                    & (F.col("end_date").isNull() | (F.col("end_of_month") <= F.col("end_date")))))
+    pick = (cover.groupBy("customer_id", "end_of_month")
+            .agg(F.min(F.struct((-F.unix_date("start_date")).alias("k"), "region_id", "node_id")).alias("p"))
+            .select("customer_id", "end_of_month", F.col("p.region_id").alias("region_id"),
+                    F.col("p.node_id").alias("node_id")))
+    return dense.join(pick, ["customer_id", "end_of_month"], "left")
+
+
+def allocation_by_region_node(txns: DataFrame, nodes: DataFrame, horizon=None) -> DataFrame:
+    """Per month end, region and node: customers on it and their floored balances."""
+    placed = node_at_month_end(B.month_end_balances_dense(txns, horizon), nodes)
+    return (placed.groupBy("end_of_month", "region_id", "node_id")
+            .agg(F.count("*").alias("number_of_customers"),
+                 F.sum(floor_zero("closing_balance")).alias("data_allocated")))

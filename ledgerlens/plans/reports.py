@@ -12,7 +12,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import activity, allocation, balances, growth, ledger, nodes
+from ledgerlens.operators import activity, allocation, approx, balances, forecast, growth, ledger, nodes
 from ledgerlens.sources.tables import read_groups, read_ledger, read_nodes, read_regions
 
 
@@ -199,3 +199,42 @@ def daily_node_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_interval_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.node_interval_checks(read_nodes(spark, data_dir), read_regions(spark, data_dir))
+
+
+# Node allocation, sketches and models ---------------------------------------
+
+def allocation_by_region_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocation.allocation_by_region_node(read_ledger(spark, data_dir), read_nodes(spark, data_dir))
+
+
+def approx_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customers_per_region(read_nodes(spark, data_dir), read_regions(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(read_ledger(spark, data_dir))
+
+
+def approx_tenure_percentiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_tenure_percentiles_by_region(read_nodes(spark, data_dir),
+                                                      read_regions(spark, data_dir))
+
+
+def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_balance_quantiles(read_ledger(spark, data_dir))
+
+
+def closing_balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.closing_balance_trend(read_ledger(spark, data_dir))
+
+
+def projected_allocation_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.projected_allocation_next_month(read_ledger(spark, data_dir), read_nodes(spark, data_dir))
+
+
+def forecast_storage_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_storage_demand(read_ledger(spark, data_dir), read_nodes(spark, data_dir))
+
+
+def customer_balance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.customer_balance_segments(read_ledger(spark, data_dir))
