@@ -110,7 +110,9 @@ def forecast_storage_demand(txns: DataFrame, nodes: DataFrame, months_ahead: int
     """
     demand = region_month_demand(txns, nodes, horizon).withColumn(
         "region_key", F.coalesce(F.col("region_id").cast("string"), F.lit("none")))
-    indexer = StringIndexer(inputCol="region_key", outputCol="region_ix", handleInvalid="keep")
+    # "skip": a region unseen when the hold-out model was trained gets no hold-out error,
+    # and no always-zero indicator column is added.
+    indexer = StringIndexer(inputCol="region_key", outputCol="region_ix", handleInvalid="skip")
     onehot = OneHotEncoder(inputCols=["region_ix"], outputCols=["region_vec"], dropLast=False)
     as_vec = VectorAssembler(inputCols=["x"], outputCol="x_vec")
     interact = Interaction(inputCols=["region_vec", "x_vec"], outputCol="region_x")
