@@ -48,7 +48,11 @@ def running_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
                .select(*block_key, "offset"))
     local = rows.withColumn("local", F.sum("amount").over(
         Window.partitionBy(*block_key).orderBy("id_transaction").rowsBetween(*_UP_TO)))
-    return (local.join(offsets, block_key)
+    # A null-safe key match adds no inferred not-null filters to one side only,
+    # so both sides keep the same plan and share a single scan and shuffle.
+    o = offsets.select(*[F.col(k).alias(f"o_{k}") for k in block_key], "offset")
+    cond = [local[k].eqNullSafe(o[f"o_{k}"]) for k in block_key]
+    return (local.join(o, cond)
             .select("customer_id", "txn_date", "id_transaction",
                     (F.col("offset") + F.col("local")).alias("running_balance"),
                     "amount"))

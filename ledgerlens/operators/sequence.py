@@ -33,6 +33,9 @@ def dense_sequence(df: DataFrame, coarse: Column, fine: Column, order: list,
     base = start if isinstance(start, Column) else F.lit(start)
     within = keyed.withColumn("_pos", F.row_number().over(
         Window.partitionBy("_coarse", "_fine").orderBy(*order)))
-    return (within.join(offsets, ["_coarse", "_fine"])
+    # Null-safe keys keep both sides on one plan, so the input is scanned and shuffled once.
+    o = offsets.select(F.col("_coarse").alias("_oc"), F.col("_fine").alias("_of"), "_off")
+    cond = [within["_coarse"].eqNullSafe(o["_oc"]), within["_fine"].eqNullSafe(o["_of"])]
+    return (within.join(o, cond)
             .withColumn(out_col, (base - 1 + F.col("_off") + F.col("_pos")).cast("long"))
-            .drop("_coarse", "_fine", "_off", "_pos"))
+            .drop("_coarse", "_fine", "_oc", "_of", "_off", "_pos"))
