@@ -113,9 +113,7 @@ def allocation_trailing_average(txns: DataFrame, days: int = 30, horizon=None) -
     balance segments: each segment contributes balance x overlap days to the
     windows it meets, so no per-day rows are materialised.
     """
-    seg = B.balance_segments(txns, horizon)
-    first_ledger_month = txns.agg(month_start(F.min("txn_date")).alias("first_month"))
-    seg = seg.crossJoin(F.broadcast(first_ledger_month))
+    seg = B.balance_segments(txns, horizon).withColumn("first_month", month_start("ledger_first_day"))
     # Month m's window is [m - days, m - 1]; a segment [a, b] meets the windows of
     # months whose first day lies in [a + 1, b + days].
     lo = month_start(F.date_add("from_date", 1))
@@ -155,9 +153,9 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
     deltas = (seg.withColumn("delta", floor_zero("balance") - F.coalesce(floor_zero(prev), F.lit(0)))
               .groupBy("from_date").agg(F.sum("delta").alias("delta"))
               .withColumnRenamed("from_date", "day"))
-    span = txns.agg(F.min("txn_date").alias("first_day"))
-    h = B._horizon_frame(txns, horizon)
-    calendar = (span.crossJoin(h)
+    # The calendar runs from the first active day to the horizon: one row per day.
+    calendar = (seg.groupBy("from_date").agg(F.max("horizon").alias("horizon"))
+                .agg(F.min("from_date").alias("first_day"), F.max("horizon").alias("horizon"))
                 .select(F.explode(F.sequence("first_day", F.last_day("horizon"))).alias("day"),
                         "horizon"))
     totals = (calendar.join(deltas, "day", "left")
@@ -171,25 +169,27 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
 
 
 def node_at_month_end(dense: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Attach to each (customer_id, end_of_month) the node covering that day.
+    """Attach to each (customer_id, end_of_month) row the node covering that day.
 
     With several covering intervals, the one with the latest start_date, then
     the smallest region_id and node_id, wins; customers on no node get NULLs.
-    A customer's intervals do not overlap in clean history, so the per-customer
-    join is bounded by its months times its intervals.
+    One left join on the customer with the coverage test in the join
+    condition, then one pick per row; a customer's intervals do not overlap in
+    clean history, so the per-customer join is bounded by months x intervals.
     """
     iv = (nodes.select("customer_id", "region_id", "node_id", "start_date", "end_date").dropDuplicates()
-          .withColumn("end_date", F.when(is_open_end("end_date"), F.lit(None).cast("date"))
-                      .otherwise(F.col("end_date"))))
-    keys = dense.select("customer_id", "end_of_month").distinct()
-    cover = (keys.join(iv, "customer_id")
-             .where((F.col("start_date") <= F.col("end_of_month"))
-                    & (F.col("end_date").isNull() | (F.col("end_of_month") <= F.col("end_date")))))
-    pick = (cover.groupBy("customer_id", "end_of_month")
-            .agg(F.min(F.struct((-F.unix_date("start_date")).alias("k"), "region_id", "node_id")).alias("p"))
-            .select("customer_id", "end_of_month", F.col("p.region_id").alias("region_id"),
-                    F.col("p.node_id").alias("node_id")))
-    return dense.join(pick, ["customer_id", "end_of_month"], "left")
+          .select(F.col("customer_id").alias("iv_customer"), "region_id", "node_id", "start_date",
+                  F.when(is_open_end("end_date"), F.lit(None).cast("date"))
+                  .otherwise(F.col("end_date")).alias("iv_end")))
+    covers = ((dense["customer_id"] == iv["iv_customer"])
+              & (iv["start_date"] <= dense["end_of_month"])
+              & (iv["iv_end"].isNull() | (dense["end_of_month"] <= iv["iv_end"])))
+    keep = [c for c in dense.columns]
+    # A miss gives a struct of NULLs; a customer either matches or misses, never both.
+    pick = F.min(F.struct((-F.unix_date("start_date")).alias("k"), "region_id", "node_id"))
+    return (dense.join(iv, covers, "left")
+            .groupBy(*keep).agg(pick.alias("p"))
+            .select(*keep, F.col("p.region_id").alias("region_id"), F.col("p.node_id").alias("node_id")))
 
 
 def allocation_by_region_node(txns: DataFrame, nodes: DataFrame, horizon=None) -> DataFrame:

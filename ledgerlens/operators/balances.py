@@ -103,17 +103,30 @@ def monthly_average_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
 
 def default_horizon(txns: DataFrame) -> DataFrame:
     """One-row frame: the last day of the month of the latest txn_date."""
-    return txns.agg(F.last_day(F.max("txn_date")).alias("horizon"))
+    return ledger_span(txns).select("horizon")
 
 
-def _horizon_frame(txns: DataFrame, horizon) -> DataFrame:
-    """One-row frame holding the horizon date (``horizon`` may already be one)."""
-    spark = txns.sparkSession
+def ledger_span(txns: DataFrame, horizon=None) -> DataFrame:
+    """One-row frame with the ledger's ``first_day`` and the ``horizon``.
+
+    The horizon defaults to the last day of the month of the latest txn_date;
+    ``horizon`` may be a date, a date string or a one-row frame with a
+    ``horizon`` column. Every caller builds the same aggregate, so within one
+    query Spark computes it once and reuses the broadcast.
+    """
+    span = txns.agg(F.min("txn_date").alias("first_day"),
+                    F.last_day(F.max("txn_date")).alias("default_horizon"))
     if horizon is None:
-        return default_horizon(txns)
+        return span.select("first_day", F.col("default_horizon").alias("horizon"))
     if isinstance(horizon, DataFrame):
-        return horizon.select(F.col("horizon").cast("date").alias("horizon"))
-    return spark.range(1).select(F.lit(horizon).cast("date").alias("horizon"))
+        return span.crossJoin(horizon.select(F.col("horizon").cast("date").alias("horizon"))).select(
+            "first_day", "horizon")
+    return span.select("first_day", F.lit(horizon).cast("date").alias("horizon"))
+
+
+def _horizon_frame(txns: DataFrame, horizon) -> DataFrame:
+    """One-row frame holding the horizon date (and the ledger's first day)."""
+    return ledger_span(txns, horizon)
 
 
 def month_end_balances_dense(txns: DataFrame, horizon=None) -> DataFrame:
@@ -122,10 +135,16 @@ def month_end_balances_dense(txns: DataFrame, horizon=None) -> DataFrame:
     Active months carry their closing balance through the idle months that
     follow; rows dated after the horizon are ignored.
     """
-    h = _horizon_frame(txns, horizon)
+    return dense_months(txns, horizon).select("customer_id", "end_of_month", "closing_balance")
+
+
+def dense_months(txns: DataFrame, horizon=None) -> DataFrame:
+    """``month_end_balances_dense`` plus ``ledger_first_day``, the ledger's first txn_date."""
+    h = ledger_span(txns, horizon)
     rows = distinct_ledger(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
     flows = (rows.groupBy("customer_id", month_start("txn_date").alias("txn_month"))
-             .agg(F.sum("amount").alias("month_balance"), F.first("horizon").alias("horizon")))
+             .agg(F.sum("amount").alias("month_balance"), F.first("horizon").alias("horizon"),
+                  F.first("first_day").alias("ledger_first_day")))
     per_customer = Window.partitionBy("customer_id").orderBy("txn_month")
     spans = (flows
              .withColumn("closing_balance", F.sum("month_balance").over(per_customer.rowsBetween(*_UP_TO)))
@@ -133,24 +152,27 @@ def month_end_balances_dense(txns: DataFrame, horizon=None) -> DataFrame:
              .withColumn("last_month", F.coalesce(F.add_months("next_month", -1),
                                                   month_start("horizon"))))
     return (spans
-            .select("customer_id", "closing_balance",
+            .select("customer_id", "closing_balance", "ledger_first_day",
                     F.explode(F.sequence("txn_month", "last_month",
                                          F.expr("interval 1 month"))).alias("m"))
-            .select("customer_id", F.last_day("m").alias("end_of_month"), "closing_balance"))
+            .select("customer_id", F.last_day("m").alias("end_of_month"), "closing_balance",
+                    "ledger_first_day"))
 
 
 def balance_segments(txns: DataFrame, horizon=None) -> DataFrame:
     """Piecewise-constant end-of-day balances, one row per active day.
 
     Columns: customer_id, from_date, to_date (inclusive, capped at the
-    horizon), balance, first_date (the customer's first txn_date), horizon.
+    horizon), balance, day_flow, first_date (the customer's first txn_date),
+    horizon and ledger_first_day (the ledger's first txn_date).
     The basis of daily balances and of the trailing-average and peak
     allocations, without materialising one row per customer and day.
     """
-    h = _horizon_frame(txns, horizon)
+    h = ledger_span(txns, horizon)
     rows = distinct_ledger(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
     days = (rows.groupBy("customer_id", "txn_date")
-            .agg(F.sum("amount").alias("day_flow"), F.first("horizon").alias("horizon")))
+            .agg(F.sum("amount").alias("day_flow"), F.first("horizon").alias("horizon"),
+                 F.first("first_day").alias("ledger_first_day")))
     per_customer = Window.partitionBy("customer_id").orderBy("txn_date")
     return (days
             .withColumn("balance", F.sum("day_flow").over(per_customer.rowsBetween(*_UP_TO)))
@@ -158,7 +180,7 @@ def balance_segments(txns: DataFrame, horizon=None) -> DataFrame:
             .withColumn("first_date", F.min("txn_date").over(Window.partitionBy("customer_id")))
             .select("customer_id", F.col("txn_date").alias("from_date"),
                     F.coalesce(F.date_sub("next_date", 1), F.col("horizon")).alias("to_date"),
-                    "balance", "day_flow", "first_date", "horizon"))
+                    "balance", "day_flow", "first_date", "horizon", "ledger_first_day"))
 
 
 def daily_balances(txns: DataFrame, horizon=None) -> DataFrame:

@@ -29,10 +29,10 @@ from ledgerlens.operators.nodes import current_node_assignment
 
 def _indexed_points(txns: DataFrame, horizon=None) -> DataFrame:
     """Dense month-end balances with their month index ``x``."""
-    first = txns.agg(month_start(F.min("txn_date")).alias("first_month"))
-    dense = B.month_end_balances_dense(txns, horizon)
-    return (dense.crossJoin(F.broadcast(first))
-            .withColumn("x", F.months_between(month_start("end_of_month"), "first_month").cast("int")))
+    dense = B.dense_months(txns, horizon)
+    return dense.withColumn("x", F.months_between(month_start("end_of_month"),
+                                                  month_start("ledger_first_day")).cast("int")).drop(
+        "ledger_first_day")
 
 
 def _line_sums(pts: DataFrame) -> DataFrame:

@@ -64,38 +64,34 @@ def ledger_quality_checks(txns: DataFrame) -> DataFrame:
     Checks: repeated_row, null_type, noncanonical_type, unknown_type,
     null_amount, zero_amount, late_posting. Every check appears, with 0 when
     nothing fails.
+
+    A row posts late when a row with a later business date has a smaller id,
+    so each date's smallest later id is computed once per calendar day (a
+    small table) and every row is compared with its date's threshold. The
+    row-level checks ride on the same pass; repeated rows need one grouped
+    count of identical rows.
     """
     canon = canonical_type("txn_type")
-    per_row = txns.select(
-        F.col("txn_type").isNull().alias("null_type"),
-        (F.col("txn_type").isNotNull() & ~F.col("txn_type").isin(*KNOWN_TYPES)
-         & canon.isin(*KNOWN_TYPES)).alias("noncanonical_type"),
-        (F.col("txn_type").isNotNull() & ~canon.isin(*KNOWN_TYPES)).alias("unknown_type"),
-        F.col("txn_amount").isNull().alias("null_amount"),
-        (F.col("txn_amount") == 0).alias("zero_amount"),
-    )
-    simple = per_row.agg(*[F.count_if(F.col(c)).alias(c) for c in per_row.columns])
-
-    # Rows beyond the first copy: total rows minus distinct rows, per group of copies.
-    repeated = (txns.groupBy(*LEDGER_COLUMNS).count()
-                .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row")))
-
-    # A row posts late when some row with a later business date has a smaller id:
-    # compare each date's largest id with the smallest id of any later date.
     per_date = txns.groupBy("txn_date").agg(F.min("id_transaction").alias("min_id"))
     later = Window.orderBy(F.col("txn_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # The per-date table has one row per calendar day, so a single ordered window is small.
-    thresholds = per_date.withColumn("min_later_id", F.min("min_id").over(later))
-    late = (txns.join(F.broadcast(thresholds.select("txn_date", "min_later_id")), "txn_date")
-            .agg(F.count_if(F.col("id_transaction") > F.col("min_later_id")).alias("late_posting")))
-
-    wide = simple.crossJoin(repeated).crossJoin(late)
+    # One row per calendar day, so a single ordered window and a broadcast are small.
+    thresholds = per_date.select("txn_date", F.min("min_id").over(later).alias("min_later_id"))
+    checks = (txns.join(F.broadcast(thresholds), "txn_date", "left")
+              .agg(F.count_if(F.col("txn_type").isNull()).alias("null_type"),
+                   F.count_if(F.col("txn_type").isNotNull() & ~F.col("txn_type").isin(*KNOWN_TYPES)
+                              & canon.isin(*KNOWN_TYPES)).alias("noncanonical_type"),
+                   F.count_if(F.col("txn_type").isNotNull() & ~canon.isin(*KNOWN_TYPES)).alias("unknown_type"),
+                   F.count_if(F.col("txn_amount").isNull()).alias("null_amount"),
+                   F.count_if(F.col("txn_amount") == 0).alias("zero_amount"),
+                   F.count_if(F.col("id_transaction") > F.col("min_later_id")).alias("late_posting")))
+    repeated = (txns.groupBy(*LEDGER_COLUMNS).count()
+                .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row")))
+    wide = checks.crossJoin(repeated)
     names = ["repeated_row", "null_type", "noncanonical_type", "unknown_type",
              "null_amount", "zero_amount", "late_posting"]
-    stacked = wide.select(F.explode(F.array(*[
+    return wide.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("rows_found"))
         for n in names])).alias("c")).select("c.*")
-    return stacked
 
 
 def assign_dense_sequence_ids(txns: DataFrame) -> DataFrame:

@@ -198,12 +198,14 @@ def daily_node_occupancy(nodes: DataFrame, horizon=None) -> DataFrame:
 
 
 def node_interval_checks(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per customer and issue, how often its history breaks a rule."""
-    copies = (nodes.groupBy(*NODE_COLUMNS).count()
-              .groupBy("customer_id").agg(F.sum(F.col("count") - 1).alias("repeated_row")))
-    iv = distinct_intervals(nodes)
+    """Per customer and issue, how often its history breaks a rule.
+
+    One grouped count of identical rows gives both the distinct intervals and
+    their extra copies, so the history is read once.
+    """
+    grouped = nodes.groupBy(*NODE_COLUMNS).agg(F.count("*").alias("_copies"))
     known = regions.select("region_id", F.lit(True).alias("_known"))
-    iv = iv.join(known, "region_id", "left")
+    iv = grouped.join(known, "region_id", "left")
     order = Window.partitionBy("customer_id").orderBy("start_date", F.col("end_date").asc_nulls_last(),
                                                       "region_id", "node_id")
     prev_end = F.lag("end_date").over(order)
@@ -211,16 +213,17 @@ def node_interval_checks(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     prev_open = has_prev & (prev_end.isNull() | (prev_end == F.lit(OPEN_END_MARKER)))
     flags = iv.select(
         "customer_id",
+        (F.col("_copies") - 1).alias("copies"),
         (F.col("end_date") < F.col("start_date")).alias("inverted"),
         (has_prev & (prev_open | (F.col("start_date") <= prev_end))).alias("overlap"),
         (has_prev & ~prev_open & (F.col("start_date") > F.date_add(prev_end, 1))).alias("gap"),
         F.col("_known").isNull().alias("unknown_region"),
         is_open_end("end_date").alias("is_open"))
     per = (flags.groupBy("customer_id")
-           .agg(F.count_if("inverted").alias("inverted"), F.count_if("overlap").alias("overlap"),
+           .agg(F.sum("copies").alias("repeated_row"),
+                F.count_if("inverted").alias("inverted"), F.count_if("overlap").alias("overlap"),
                 F.count_if("gap").alias("gap"), F.count_if("unknown_region").alias("unknown_region"),
-                F.greatest(F.count_if("is_open") - 1, F.lit(0)).alias("several_open"))
-           .join(copies, "customer_id", "left"))
+                F.greatest(F.count_if("is_open") - 1, F.lit(0)).alias("several_open")))
     issues = ["repeated_row", "inverted", "overlap", "gap", "unknown_region", "several_open"]
     return (per.select("customer_id", F.explode(F.array(*[
         F.struct(F.lit(i).alias("issue"), F.coalesce(F.col(i), F.lit(0)).cast("long").alias("occurrences"))
