@@ -25,6 +25,7 @@ from ledgerlens.functions.columns import floor_zero, month_start
 from ledgerlens.operators import balances as B
 from ledgerlens.operators.allocation import node_at_month_end
 from ledgerlens.operators.nodes import current_node_assignment
+from ledgerlens.session import cut_lineage
 
 
 def _indexed_points(txns: DataFrame, horizon=None) -> DataFrame:
@@ -108,8 +109,10 @@ def forecast_storage_demand(txns: DataFrame, nodes: DataFrame, months_ahead: int
     each region's last observed month of the same model refitted without that
     month.
     """
-    demand = region_month_demand(txns, nodes, horizon).withColumn(
-        "region_key", F.coalesce(F.col("region_id").cast("string"), F.lit("none")))
+    # The training table (one row per region and month) is used by several fits:
+    # materialise it once in the checkpoint folder instead of recomputing the ledger.
+    demand = cut_lineage(region_month_demand(txns, nodes, horizon).withColumn(
+        "region_key", F.coalesce(F.col("region_id").cast("string"), F.lit("none"))))
     # "skip": a region unseen when the hold-out model was trained gets no hold-out error,
     # and no always-zero indicator column is added.
     indexer = StringIndexer(inputCol="region_key", outputCol="region_ix", handleInvalid="skip")
@@ -170,7 +173,8 @@ def customer_balance_segments(txns: DataFrame, k: int = 4, seed: int = 7, horizo
     Returns each customer's features, its ``segment`` and ``distance`` to the
     segment centre in standardised units.
     """
-    feats = customer_features(txns, horizon)
+    # K-means passes over its input many times: train on a materialised copy.
+    feats = cut_lineage(customer_features(txns, horizon))
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40)

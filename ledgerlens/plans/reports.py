@@ -238,3 +238,11 @@ def forecast_storage_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_balance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.customer_balance_segments(read_ledger(spark, data_dir))
+
+
+def customer_deposit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customer_deposit_totals(read_ledger(spark, data_dir))
+
+
+def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customer_monthly_activity(read_ledger(spark, data_dir))
