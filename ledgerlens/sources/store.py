@@ -47,16 +47,25 @@ def write_derived(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, fresh_table_path(df.sparkSession, name))
 
 
-def setup_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create typed regions, customer_nodes and customer_transactions tables from
-    the given data; one row per table with the number of rows written."""
-    counts = []
-    for name in ("regions", "customer_nodes", "customer_transactions"):
+BANK_TABLES = ("regions", "customer_nodes", "customer_transactions")
+
+
+def write_bank_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write typed regions, customer_nodes and customer_transactions tables from
+    the given data, every row kept, and return each table read back."""
+    written = {}
+    for name in BANK_TABLES:
         source = read_table(spark, data_dir, name)
-        written = write_derived(source.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]]),
-                                f"bank/{name}")
-        counts.append(written.agg(F.count("*").cast("long").alias("rows_written"))
-                      .select(F.lit(name).alias("table_name"), "rows_written"))
+        typed = source.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
+        written[name] = write_derived(typed, f"bank/{name}")
+    return written
+
+
+def setup_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the bank tables; one row per table with the number of rows written."""
+    counts = [t.agg(F.count("*").cast("long").alias("rows_written"))
+              .select(F.lit(name).alias("table_name"), "rows_written")
+              for name, t in write_bank_tables(spark, data_dir).items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
