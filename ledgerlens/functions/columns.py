@@ -25,9 +25,19 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed from both ends of text fields: space, tab,
+# line feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def strip_white_space(c: str | Column) -> Column:
+    """Text with white space removed from both ends (NULL stays NULL)."""
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
+
+
 def canonical_type(c: str | Column = "txn_type") -> Column:
     """Transaction type trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(col_(c), r"^\s+|\s+$", ""))
+    return F.lower(strip_white_space(c))
 
 
 def signed_amount(type_col: str | Column = "txn_type",

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import KNOWN_TYPES
+from ledgerlens.functions.columns import KNOWN_TYPES, strip_white_space
 from ledgerlens.operators.sequence import dense_sequence
 
 RAW_FIELDS = ["customer_ref", "txn_date", "txn_type", "txn_amount"]
@@ -34,7 +34,7 @@ MAX_INT = 2147483647
 
 def trimmed(c: str) -> Column:
     """Field with leading and trailing white space removed."""
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    return strip_white_space(c)
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
