@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,11 @@ def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
 
 
 def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Of several versions of a key, the one written by the latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+    """Of several versions of a key, the one written by the latest batch.
+
+    A grouped ``max_by`` with map-side partial aggregation, so a key restated
+    by every batch never gathers all its versions in one task.
+    """
+    values = [c for c in df.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
