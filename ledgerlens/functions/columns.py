@@ -53,6 +53,11 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col_(c), "month")
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp read in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / 86400).cast("int"))
+
+
 def floor_zero(c: str | Column) -> Column:
     """The value floored at 0; NULL stays NULL."""
     v = col_(c)

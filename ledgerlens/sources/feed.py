@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import KNOWN_TYPES, strip_white_space
+from ledgerlens.functions.columns import KNOWN_TYPES, strip_white_space, utc_date
 from ledgerlens.operators.sequence import dense_sequence
 
 RAW_FIELDS = ["customer_ref", "txn_date", "txn_type", "txn_amount"]
@@ -112,7 +112,7 @@ def assign_ledger_ids(accepted: DataFrame, id_floor: DataFrame) -> DataFrame:
     floor = id_floor.select(F.coalesce(F.col("id_floor"), F.lit(0)).cast("long").alias("_floor"))
     rows = accepted.crossJoin(F.broadcast(floor))
     micros = F.unix_micros("received_at")
-    return dense_sequence(rows, F.to_date("received_at"), F.shiftright(micros, 20),
+    return dense_sequence(rows, utc_date("received_at"), F.shiftright(micros, 20),
                           ["received_at", "feed_ref"], out_col="id_transaction",
                           start=F.col("_floor") + 1).select(*ACCEPTED_COLUMNS)
 
@@ -125,9 +125,9 @@ def accepted_feed_rows(feed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def late_feed_rows(feed: DataFrame) -> DataFrame:
-    """Accepted feed rows received (UTC date) after the last day of their month, per month."""
+    """Accepted feed rows received (date read in UTC) after the last day of their month, per month."""
     acc = first_valid_deliveries(feed)
-    late = acc.where(F.to_date("received_at") > F.last_day("txn_date"))
+    late = acc.where(utc_date("received_at") > F.last_day("txn_date"))
     signed = F.when(F.col("txn_type") == "deposit", F.col("txn_amount")).otherwise(-F.col("txn_amount"))
     return (late.groupBy(F.trunc("txn_date", "month").alias("txn_month"))
             .agg(F.count("*").alias("late_rows"),
