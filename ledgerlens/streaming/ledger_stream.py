@@ -41,6 +41,9 @@ STORE_SCHEMA = T.StructType([
     T.StructField("value2", T.LongType(), True),
 ])
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
+# Entries are also partitioned by the month of their date, so a batch reads only
+# the stored rows of the months it touches.
+MONTH_PARTITION = [T.StructField("part_month", T.DateType(), True)]
 
 
 def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,8 +66,16 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
     spark = batch.sparkSession
     rows = batch.select(*LEDGER_COLUMNS).dropDuplicates().persist()
     try:
-        earlier = read_store(spark, root, STORE_SCHEMA, before_batch=batch_id)
-        stored_rows = earlier.where(F.col("kind") == "row").select(*LEDGER_COLUMNS)
+        # One scalar per batch: the earliest day it touches bounds which stored
+        # months can hold copies of its rows or balances it changes.
+        first_day = rows.agg(F.min("txn_date")).first()[0]
+        if first_day is None:
+            return
+        earlier = read_store(spark, root, STORE_SCHEMA, before_batch=batch_id,
+                             extra_partitions=MONTH_PARTITION)
+        stored_rows = (earlier.where((F.col("kind") == "row")
+                                     & (F.col("part_month") >= F.lit(first_day.replace(day=1))))
+                       .select(*LEDGER_COLUMNS))
         day_keys = rows.select("customer_id", "txn_date").distinct()
         seen = stored_rows.join(day_keys, ["customer_id", "txn_date"], "left_semi").select("id_transaction")
         new = rows.join(seen, "id_transaction", "left_anti").withColumn("amount", signed_amount())
@@ -121,7 +132,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        write_batch(out, root, batch_id)
+        write_batch(out.withColumn("part_month", month_start("txn_date")), root, batch_id,
+                    partition_by=("kind", "part_month"))
     finally:
         rows.unpersist()
 
@@ -140,14 +152,14 @@ def start_balance_stream(stream: DataFrame, root: str, checkpoint: str,
 
 def running_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current running balance of every posting id in the store."""
-    b = read_store(spark, root, STORE_SCHEMA, kinds=["balance"])
+    b = read_store(spark, root, STORE_SCHEMA, kinds=["balance"], extra_partitions=MONTH_PARTITION)
     return latest_versions(b, ["id_transaction"]).select(
         "customer_id", "txn_date", "id_transaction", F.col("value").alias("running_balance"))
 
 
 def monthly_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current month net flow and closing balance per customer and month."""
-    m = read_store(spark, root, STORE_SCHEMA, kinds=["month"])
+    m = read_store(spark, root, STORE_SCHEMA, kinds=["month"], extra_partitions=MONTH_PARTITION)
     return latest_versions(m, ["customer_id", "txn_date"]).select(
         "customer_id", F.col("txn_date").alias("txn_month"),
         F.col("value").alias("month_balance"), F.col("value2").alias("closing_balance"))
@@ -155,13 +167,13 @@ def monthly_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def current_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Current balance and floored allocation per customer."""
-    c = read_store(spark, root, STORE_SCHEMA, kinds=["customer"])
+    c = read_store(spark, root, STORE_SCHEMA, kinds=["customer"], extra_partitions=MONTH_PARTITION)
     return latest_versions(c, ["customer_id"]).select(
         "customer_id", F.col("value").alias("balance"), F.col("value2").alias("data_allocated"))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: rows that arrived after later-dated rows of their customer."""
-    lt = read_store(spark, root, STORE_SCHEMA, kinds=["late"])
+    lt = read_store(spark, root, STORE_SCHEMA, kinds=["late"], extra_partitions=MONTH_PARTITION)
     return lt.select("batch_id", F.col("value").alias("late_rows"),
                      F.col("txn_date").alias("earliest_late_date"))

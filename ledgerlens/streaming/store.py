@@ -1,11 +1,13 @@
 """Versioned store written by streaming micro-batches.
 
 Each micro-batch writes everything it produces in one write job to
-``<root>/batch_id=<n>/attempt=<uuid>/kind=<kind>/``. A batch replayed after a
-restart writes a new attempt; readers keep exactly one attempt per batch, so
-a replay never double counts, and nothing is ever deleted. Values that a
-later batch restates are new versions; readers take the latest batch's
-version of each key.
+``<root>/batch_id=<n>/attempt=<uuid>/kind=<kind>/...`` (optionally further
+partitioned, for example by month, so readers prune what a batch does not
+touch). A batch replayed after a restart writes a new attempt; readers keep
+exactly one committed attempt per batch, chosen from the folder listing, so a
+replay never double counts, and nothing is ever deleted. Values that a later
+batch restates are new versions; readers take the latest batch's version of
+each key.
 """
 
 from __future__ import annotations
@@ -39,26 +41,43 @@ def stream_reader_target(spark: SparkSession, reader, path: str):
     return reader, path
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ("kind",)) -> None:
     """Write one attempt of a micro-batch's output (``df`` has a ``kind`` column)."""
     target = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy("kind").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+
+
+def committed_attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """One committed attempt per batch: (batch_id, attempt), from the folder listing.
+
+    An attempt is committed when its write job finished (its _SUCCESS marker
+    exists). The list has one entry per micro-batch, not per row.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt_dir = status.getPath().getParent()
+        attempt = attempt_dir.getName().split("=", 1)[1]
+        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        if attempt > chosen.get(batch, ""):
+            chosen[batch] = attempt
+    return sorted(chosen.items())
 
 
 def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
-               before_batch: int | None = None, kinds: list[str] | None = None) -> DataFrame:
+               before_batch: int | None = None, kinds: list[str] | None = None,
+               extra_partitions: list[T.StructField] | None = None) -> DataFrame:
     """Committed store entries, one attempt per batch, optionally of earlier batches only."""
-    schema = T.StructType(list(data_schema.fields) + PARTITION_FIELDS)
-    if not path_exists(spark, root):
+    schema = T.StructType(list(data_schema.fields) + PARTITION_FIELDS + list(extra_partitions or []))
+    attempts = [(b, a) for b, a in committed_attempts(spark, root) if before_batch is None or b < before_batch]
+    if not attempts:
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
-    if before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
     if kinds is not None:
         df = df.where(F.col("kind").isin(*kinds))
-    # The set of attempts is one row per written attempt: small.
-    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
-        F.max("attempt").alias("attempt"))
+    chosen = spark.createDataFrame(attempts, "batch_id long, attempt string")
     return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
 
 
