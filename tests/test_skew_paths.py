@@ -67,3 +67,20 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     from ledgerlens.plans import reports
     plan = reports.unique_nodes(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<node_id:bigint>" in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ledger_is_scanned_once_and_never_gathered_in_one_task(spark, small_dir):
+    from ledgerlens.plans import reports
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name in ["running_balance", "monthly_balances", "allocation_running", "allocation_average",
+                     "monthly_average_balance", "running_balance_stats", "overdrawn_customers"]:
+            plan = _plan(getattr(reports, name)(spark, small_dir))
+            assert plan.count("FileScan parquet") == 1, name
+            assert "SinglePartition" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
