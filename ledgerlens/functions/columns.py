@@ -83,11 +83,17 @@ def is_open_end(c: str | Column = "end_date") -> Column:
 
 
 def round_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
-    """Exact fraction numerator / denominator rounded half up to ``scale`` places.
+    """Exact fraction numerator / denominator rounded to ``scale`` places, halves
+    away from zero; NULL when the denominator is 0.
 
-    Computed in decimal so that an exact half such as 0.05 is never lost to
-    binary floating point; NULL when the denominator is 0.
+    Integer arithmetic only (one rounding): sign(a) * floor((2|a|10^s + b) / 2b) / 10^s
+    for b > 0, so no value near a half is lost to an intermediate rounding.
     """
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    return F.round(F.try_divide(num, den), scale)
+    a = numerator.cast("decimal(38,0)")
+    b = denominator.cast("decimal(38,0)")
+    f = 10 ** scale
+    sign = F.when(b < 0, -1).otherwise(1) * F.when(a < 0, -1).otherwise(1)
+    top = F.abs(a) * F.lit(2 * f).cast("decimal(38,0)") + F.abs(b)
+    bottom = F.abs(b) * F.lit(2).cast("decimal(38,0)")
+    quotient = ((top - top % bottom) / bottom).cast("decimal(38,0)")
+    return F.when(b != 0, (quotient * sign / F.lit(f).cast("decimal(38,0)")).cast(f"decimal(38,{scale})"))
