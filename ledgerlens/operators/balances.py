@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import floor_zero, month_start, trunc_div
+from ledgerlens.functions.columns import floor_zero, month_start, signed_amount, trunc_div
 from ledgerlens.operators.ledger import distinct_ledger
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -237,17 +237,38 @@ def overdrawn_customers(txns: DataFrame) -> DataFrame:
 def closed_month_restatement(txns: DataFrame, added: DataFrame) -> DataFrame:
     """Month-end balances that change when ``added`` ledger rows are merged in.
 
-    Both sides use the ledger's default horizon; added rows dated after it
-    are ignored. One row per (customer, end_of_month) whose balance differs or
-    exists on one side only.
+    ``added`` holds rows new to the ledger, each a distinct transaction (as
+    the feed load's accepted rows are: one per feed reference); their posting
+    ids do not matter for month-end balances. Both sides use the ledger's default
+    horizon; added rows dated after it are ignored. One row per (customer,
+    end_of_month) whose balance differs or exists on one side only.
+
+    Added rows only add to balances, so the new month-end balance is the old
+    one plus the customer's cumulative added flow. Only customers with added
+    rows are touched: the ledger is read once, for the old balances, and the
+    months to restate come from the added rows, not from a second pass.
     """
-    h = default_horizon(txns)
     cols = ["customer_id", "txn_date", "txn_type", "txn_amount", "id_transaction"]
-    merged = txns.select(*cols).unionByName(added.select(*cols))
-    old = month_end_balances_dense(txns, h).withColumnRenamed("closing_balance", "old_closing_balance")
-    new = month_end_balances_dense(merged, h).withColumnRenamed("closing_balance", "new_closing_balance")
-    both = old.join(new, ["customer_id", "end_of_month"], "full_outer")
-    return (both.where(~F.col("old_closing_balance").eqNullSafe(F.col("new_closing_balance")))
-            .select("customer_id", "end_of_month", "old_closing_balance", "new_closing_balance",
-                    (F.coalesce("new_closing_balance", F.lit(0))
-                     - F.coalesce("old_closing_balance", F.lit(0))).alias("difference")))
+    horizon = ledger_span(txns).select("horizon")
+    flows = (added.select(*cols)
+             .crossJoin(F.broadcast(horizon)).where(F.col("txn_date") <= F.col("horizon"))
+             .groupBy("customer_id", month_start("txn_date").alias("txn_month"))
+             .agg(F.sum(signed_amount()).alias("flow"), F.first("horizon").alias("horizon")))
+    touched = flows.groupBy("customer_id").agg(F.min("txn_month").alias("first_added"),
+                                              F.first("horizon").alias("horizon"))
+    old = (month_end_balances_dense(txns).join(touched.select("customer_id"), "customer_id", "left_semi")
+           .withColumnRenamed("closing_balance", "old_closing_balance"))
+    old_first = old.groupBy("customer_id").agg(F.min("end_of_month").alias("old_first_eom"))
+    start_month = F.least("first_added", F.coalesce(month_start("old_first_eom"), F.col("first_added")))
+    months = (touched.join(old_first, "customer_id", "left")
+              .select("customer_id", F.explode(F.sequence(start_month, month_start("horizon"),
+                                                          F.expr("interval 1 month"))).alias("txn_month")))
+    cumulative = (months.join(flows.select("customer_id", "txn_month", "flow"), ["customer_id", "txn_month"], "left")
+                  .withColumn("added_total", F.sum(F.coalesce("flow", F.lit(0))).over(
+                      Window.partitionBy("customer_id").orderBy("txn_month").rowsBetween(*_UP_TO)))
+                  .select("customer_id", F.last_day("txn_month").alias("end_of_month"), "added_total"))
+    both = cumulative.join(old, ["customer_id", "end_of_month"], "left")
+    return (both.where(F.col("old_closing_balance").isNull() | (F.col("added_total") != 0))
+            .select("customer_id", "end_of_month", "old_closing_balance",
+                    (F.coalesce("old_closing_balance", F.lit(0)) + F.col("added_total")).alias("new_closing_balance"),
+                    F.col("added_total").alias("difference")))

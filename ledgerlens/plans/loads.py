@@ -8,6 +8,7 @@ ledger's append table and is safe to run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import allocation, balances, ledger, nodes
 from ledgerlens.sources import feed as feed_ops
@@ -53,5 +54,8 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = read_ledger(spark, data_dir)
-    added = feed_ops.accepted_feed_rows(read_feed(spark, data_dir), txns)
+    # Month-end balances do not depend on posting ids, so the accepted rows
+    # need none here.
+    added = (feed_ops.first_valid_deliveries(read_feed(spark, data_dir))
+             .withColumn("id_transaction", F.lit(None).cast("long")))
     return balances.closed_month_restatement(txns, added)
