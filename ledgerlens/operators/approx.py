@@ -23,17 +23,20 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Estimated distinct customers per region name (HyperLogLog++, 1% standard error)."""
     labelled = with_region_names(nodes.select("region_id", "customer_id"), regions)
     return (labelled.groupBy("region_name")
             .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("number_of_customers")))
 
 
 def approx_monthly_active_customers(txns: DataFrame) -> DataFrame:
+    """Estimated distinct customers with any ledger row, per month."""
     return (txns.groupBy(month_start("txn_date").alias("txn_month"))
             .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("number_of_customers")))
 
 
 def approx_tenure_percentiles_by_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Approximate 50th, 80th and 95th percentile of node tenure per known region."""
     tenure = node_tenure(nodes)
     stats = (tenure.groupBy("region_id")
              .agg(F.percentile_approx("number_of_days", [0.5, 0.8, 0.95], QUANTILE_ACCURACY).alias("q")))
@@ -43,6 +46,7 @@ def approx_tenure_percentiles_by_region(nodes: DataFrame, regions: DataFrame) ->
 
 
 def approx_balance_quantiles(txns: DataFrame, horizon=None) -> DataFrame:
+    """Per month end: exact customer count and approximate 50th, 90th and 99th percentile balance."""
     dense = month_end_balances_dense(txns, horizon)
     return (dense.groupBy("end_of_month")
             .agg(F.count("*").alias("number_of_customers"),

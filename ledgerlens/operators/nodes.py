@@ -43,20 +43,24 @@ def with_region_names(nodes: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def unique_nodes(nodes: DataFrame) -> DataFrame:
+    """Number of distinct node numbers anywhere in the history (numbers recur across regions)."""
     return nodes.agg(F.count_distinct("node_id").alias("number_of_nodes"))
 
 
 def nodes_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct node numbers per region name; unknown region ids form one NULL group."""
     return (with_region_names(nodes.select("region_id", "node_id"), regions)
             .groupBy("region_name").agg(F.count_distinct("node_id").alias("number_of_nodes")))
 
 
 def customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct customers ever assigned per region name; unknown region ids form one NULL group."""
     return (with_region_names(nodes.select("region_id", "customer_id"), regions)
             .groupBy("region_name").agg(F.count_distinct("customer_id").alias("number_of_customers")))
 
 
 def multi_region_customers(nodes: DataFrame) -> DataFrame:
+    """Data check: customers whose assignments span more than one region id."""
     return (nodes.groupBy("customer_id")
             .agg(F.count_distinct("region_id").alias("number_of_regions"))
             .where(F.col("number_of_regions") > 1))
@@ -123,6 +127,7 @@ def node_stays(nodes: DataFrame) -> DataFrame:
 
 
 def average_days_before_reallocation(nodes: DataFrame) -> DataFrame:
+    """Number of closed stays and their mean length, rounded half up to one decimal."""
     stays = node_stays(nodes)
     return stays.agg(F.count("*").alias("number_of_stays"),
                      round_half_up(F.sum("number_of_days"), F.count("*"), 1).cast("double")
@@ -131,6 +136,7 @@ def average_days_before_reallocation(nodes: DataFrame) -> DataFrame:
 
 def stay_percentiles_by_region(nodes: DataFrame, regions: DataFrame,
                                percents=(50, 80, 95)) -> DataFrame:
+    """Per known region: stay count and rank-based 50th, 80th and 95th percentile of stay length."""
     stays = node_stays(nodes).select("region_id", F.col("number_of_days").alias("value"))
     stats = rank_share_percentiles(stays, ["region_id"], "value", percents,
                                    extra_aggs=lambda: [F.sum("cnt").alias("_n")])

@@ -17,42 +17,52 @@ from ledgerlens.sources.tables import read_feed, read_ledger, read_nodes
 
 
 def setup_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the bank tables; one row per table with the number of rows written."""
     return store.setup_bank_tables(spark, data_dir)
 
 
 def normalize_node_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row kept; an end of 9999-12-31 becomes NULL."""
     return store.write_derived(nodes.normalize_node_intervals(read_nodes(spark, data_dir)),
                                "customer_nodes_normalized")
 
 
 def assign_dense_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ledger rows numbered 1, 2, ... in (txn_date, id_transaction) order."""
     return store.write_derived(ledger.assign_dense_sequence_ids(read_ledger(spark, data_dir)),
                                "customer_transactions_sequenced")
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ledger rows with txn_type trimmed and lower-cased (NULL stays NULL)."""
     return store.write_derived(ledger.clean_ledger(read_ledger(spark, data_dir)),
                                "customer_transactions_clean")
 
 
 def allocation_requirement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three computed options in one table keyed by (txn_month, option_id)."""
     return store.write_derived(allocation.allocation_requirement_report(read_ledger(spark, data_dir)),
                                "allocation_requirement_report")
 
 
 def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the feed in ``data_dir`` and append its accepted rows to that ledger."""
     return store.load_transaction_feed(spark, data_dir)
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every feed row the load does not accept, with its reason, to its own table."""
     return store.write_derived(feed_ops.quarantine(read_feed(spark, data_dir)), "txn_feed_quarantine")
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted feed rows received (date read in UTC) after the last day of their month, per
+    month."""
     return feed_ops.late_feed_rows(read_feed(spark, data_dir))
 
 
 def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances that change when ``added`` ledger rows are merged in."""
     txns = read_ledger(spark, data_dir)
     # Month-end balances do not depend on posting ids, so the accepted rows
     # need none here.
