@@ -29,7 +29,8 @@ from ledgerlens.functions.columns import floor_zero, month_start, signed_amount
 from ledgerlens.operators.balances import running_balance
 from ledgerlens.operators.ledger import LEDGER_COLUMNS
 from ledgerlens.sources.tables import CUSTOMER_TRANSACTIONS_SCHEMA
-from ledgerlens.streaming.store import latest_versions, read_store, stream_reader_target, write_batch
+from ledgerlens.streaming.store import (committed_attempts, latest_snapshot, latest_versions, read_store,
+                                        snapshot_folder, stream_reader_target, write_batch)
 
 STORE_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType(), True),
@@ -177,3 +178,38 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     lt = read_store(spark, root, STORE_SCHEMA, kinds=["late"], extra_partitions=MONTH_PARTITION)
     return lt.select("batch_id", F.col("value").alias("late_rows"),
                      F.col("txn_date").alias("earliest_late_date"))
+
+
+def compact_store(spark: SparkSession, root: str) -> int | None:
+    """Write a snapshot of every committed batch so far; returns the last batch id in it.
+
+    Rows and late-arrival counts are kept, flows are summed per customer and
+    day, and only the latest version of each balance, month and customer
+    entry is kept. Later batches and readers start from the newest snapshot,
+    so each batch's work no longer grows with the number of batches before it.
+    Nothing is deleted; older batch folders simply stop being read.
+    """
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        return None
+    upto = attempts[-1][0]
+    current = latest_snapshot(spark, root)
+    if current is not None and current[0] >= upto:
+        return current[0]
+    entries = read_store(spark, root, STORE_SCHEMA, extra_partitions=MONTH_PARTITION)
+    cols = [*STORE_COLUMNS, "kind", "part_month"]
+    kept = entries.where(F.col("kind").isin("row", "late")).select(*cols)
+    flows = (entries.where(F.col("kind") == "flow")
+             .groupBy("customer_id", "txn_date", "kind", "part_month")
+             .agg(F.sum("value").alias("value"), F.max("id_transaction").alias("id_transaction"))
+             .select(*[F.col(c) if c in ("customer_id", "txn_date", "kind", "part_month", "value",
+                                          "id_transaction") else F.lit(None).cast(STORE_SCHEMA[c].dataType).alias(c)
+                       for c in cols]))
+    latest = [latest_versions(entries.where(F.col("kind") == kind), keys).select(*cols)
+              for kind, keys in (("balance", ["id_transaction"]), ("month", ["customer_id", "txn_date"]),
+                                 ("customer", ["customer_id"]))]
+    out = kept.unionByName(flows)
+    for part in latest:
+        out = out.unionByName(part)
+    out.write.mode("errorifexists").partitionBy("kind", "part_month").parquet(snapshot_folder(root, upto))
+    return upto

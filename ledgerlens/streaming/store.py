@@ -7,7 +7,10 @@ touch). A batch replayed after a restart writes a new attempt; readers keep
 exactly one committed attempt per batch, chosen from the folder listing, so a
 replay never double counts, and nothing is ever deleted. Values that a later
 batch restates are new versions; readers take the latest batch's version of
-each key.
+each key. A snapshot compacts every batch up to some id into one copy under
+``<root>/_snapshot/``; readers start from the newest snapshot and add the
+batches after it, so the work of a batch stops growing with the number of
+batches before it.
 """
 
 from __future__ import annotations
@@ -47,38 +50,80 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
 
+def _committed_attempt_dirs(spark: SparkSession, pattern: str) -> list[tuple[int, str, str]]:
+    """(number, attempt, folder) of every committed attempt folder matching
+    ``pattern`` (``.../<name>=<number>/attempt=<id>``); committed means its
+    write job finished and left a _SUCCESS marker."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(glob) or []:
+        attempt_dir = status.getPath().getParent()
+        attempt = attempt_dir.getName().split("=", 1)[1]
+        number = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        found.append((number, attempt, attempt_dir.toString()))
+    return found
+
+
 def committed_attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """One committed attempt per batch: (batch_id, attempt), from the folder listing.
 
-    An attempt is committed when its write job finished (its _SUCCESS marker
-    exists). The list has one entry per micro-batch, not per row.
+    The list has one entry per micro-batch, not per row.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     chosen: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt_dir = status.getPath().getParent()
-        attempt = attempt_dir.getName().split("=", 1)[1]
-        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+    for batch, attempt, _ in _committed_attempt_dirs(spark, f"{root}/batch_id=*/attempt=*"):
         if attempt > chosen.get(batch, ""):
             chosen[batch] = attempt
     return sorted(chosen.items())
 
 
+def snapshot_folder(root: str, upto: int) -> str:
+    """Folder for a compacted copy of every batch up to and including ``upto``.
+
+    Its name starts with an underscore, so readers of the batch folders skip it.
+    """
+    return f"{root}/_snapshot/upto={upto}/attempt={uuid.uuid4().hex}"
+
+
+def latest_snapshot(spark: SparkSession, root: str, before_batch: int | None = None):
+    """(upto, attempt, folder) of the newest committed snapshot usable before ``before_batch``."""
+    usable = [s for s in _committed_attempt_dirs(spark, f"{root}/_snapshot/upto=*/attempt=*")
+              if before_batch is None or s[0] < before_batch]
+    return max(usable) if usable else None
+
+
 def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
                before_batch: int | None = None, kinds: list[str] | None = None,
                extra_partitions: list[T.StructField] | None = None) -> DataFrame:
-    """Committed store entries, one attempt per batch, optionally of earlier batches only."""
-    schema = T.StructType(list(data_schema.fields) + PARTITION_FIELDS + list(extra_partitions or []))
-    attempts = [(b, a) for b, a in committed_attempts(spark, root) if before_batch is None or b < before_batch]
-    if not attempts:
+    """Committed store entries: the newest snapshot, then one attempt of every
+    later batch; optionally only what precedes ``before_batch``."""
+    extra = list(extra_partitions or [])
+    schema = T.StructType(list(data_schema.fields) + PARTITION_FIELDS + extra)
+    snap = latest_snapshot(spark, root, before_batch)
+    lower = snap[0] if snap else -1
+    attempts = [(b, a) for b, a in committed_attempts(spark, root)
+                if b > lower and (before_batch is None or b < before_batch)]
+    parts = []
+    if attempts:
+        df = spark.read.schema(schema).option("basePath", root).parquet(root)
+        chosen = spark.createDataFrame(attempts, "batch_id long, attempt string")
+        parts.append(df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi"))
+    if snap:
+        upto, attempt, folder = snap
+        snap_schema = T.StructType(list(data_schema.fields) + [PARTITION_FIELDS[2]] + extra)
+        sdf = (spark.read.schema(snap_schema).option("basePath", folder).parquet(folder)
+               .withColumn("batch_id", F.lit(upto).cast("long"))
+               .withColumn("attempt", F.lit(attempt)))
+        parts.append(sdf.select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    out = parts[0].select(*schema.fieldNames())
+    for p in parts[1:]:
+        out = out.unionByName(p)
     if kinds is not None:
-        df = df.where(F.col("kind").isin(*kinds))
-    chosen = spark.createDataFrame(attempts, "batch_id long, attempt string")
-    return df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+        out = out.where(F.col("kind").isin(*kinds))
+    return out
 
 
 def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:

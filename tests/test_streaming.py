@@ -35,6 +35,8 @@ def test_ledger_stream_survives_restart_and_redelivery(spark, small_dir, scratch
     q = ledger_stream.start_balance_stream(
         ledger_stream.read_ledger_stream(spark, source, max_files_per_trigger=1), store, ckpt, outputs)
     q.awaitTermination()
+    # Compact what has been processed so far; later batches build on the snapshot.
+    assert ledger_stream.compact_store(spark, store) is not None
     # The rest arrives later, plus a second delivery of an early file.
     for f in files[2:]:
         shutil.copy(f, source)
@@ -47,7 +49,13 @@ def test_ledger_stream_survives_restart_and_redelivery(spark, small_dir, scratch
     assert same(ledger_stream.monthly_balances(spark, store), balances.monthly_balances(txns))
     want_alloc = balances.current_balances(txns, as_of="9999-12-30").drop("last_txn_date")
     assert same(ledger_stream.current_allocation(spark, store), want_alloc)
-    assert ledger_stream.late_arrivals(spark, store).agg(F.sum("late_rows")).first()[0] > 0
+    late = ledger_stream.late_arrivals(spark, store).agg(F.sum("late_rows")).first()[0]
+    assert late > 0
+    # A second snapshot, covering every batch, reads back the same final state.
+    ledger_stream.compact_store(spark, store)
+    assert same(ledger_stream.running_balances(spark, store), balances.running_balance(txns).drop("amount"))
+    assert same(ledger_stream.current_allocation(spark, store), want_alloc)
+    assert ledger_stream.late_arrivals(spark, store).agg(F.sum("late_rows")).first()[0] == late
 
 
 def test_replayed_batch_is_not_counted_twice(spark, small_dir, scratch):
