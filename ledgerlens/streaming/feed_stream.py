@@ -51,6 +51,7 @@ def _entries(kind: str, df: DataFrame) -> DataFrame:
 
 
 def process_feed_batch(batch: DataFrame, batch_id: int, root: str, ledger: DataFrame) -> None:
+    """Validate one micro-batch of feed messages and record its loaded and quarantined rows."""
     spark = batch.sparkSession
     msgs = batch.select(*feed_ops.FEED_COLUMNS).persist()
     try:
@@ -91,6 +92,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, root: str, ledger: DataF
 
 def start_feed_stream(stream: DataFrame, ledger: DataFrame, root: str, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start loading ``stream`` into the store at ``root``; restartable from ``checkpoint``."""
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_feed_batch(df, bid, root, ledger))
               .option("checkpointLocation", checkpoint))

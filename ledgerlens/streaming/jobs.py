@@ -5,7 +5,8 @@ resulting serving table.
 Every run uses a new store folder under the warehouse and a new checkpoint
 under the session's checkpoint folder. To keep a stream running, use the
 ``start_*`` functions with a fixed store and checkpoint and
-``available_now=False``.
+``available_now=False``, and call ``ledger_stream.compact_store`` on the store
+from time to time (for example every few hundred batches).
 """
 
 from __future__ import annotations
