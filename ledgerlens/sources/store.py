@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,21 +81,34 @@ def ledger_appends_path(spark: SparkSession, ledger_location: str) -> str:
     return f"{warehouse_root(spark)}/ledger_appends/{key}"
 
 
+def committed_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the loads appended to ``path`` whose write finished (_SUCCESS present)."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().toString() for status in (fs.globStatus(glob) or []))
+
+
 def read_appends(spark: SparkSession, path: str) -> DataFrame:
-    """Rows appended so far (empty when nothing was appended)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    """Rows appended by finished loads (empty when there are none).
+
+    A load stopped before its write finished left no _SUCCESS marker and is
+    not read, so running the load again appends its rows exactly once.
+    """
+    loads = committed_loads(spark, path)
+    if not loads:
         return spark.createDataFrame([], ACCEPTED_SCHEMA)
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path)
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(*loads)
 
 
 def load_feed_into_ledger(spark: SparkSession, feed: DataFrame, ledger: DataFrame,
                           appends_path: str) -> DataFrame:
     """Append the feed's accepted rows to the ledger's append table, idempotently.
 
-    Returns the accepted rows of this feed as stored, ids included, whether
-    they were appended by this call or by an earlier one.
+    Each load writes a new folder ``load=<id>``; feed_refs already present in
+    finished loads are skipped, and posting ids continue above every id in the
+    ledger and in finished loads. Returns the accepted rows of this feed as
+    stored, ids included, whether this call or an earlier one appended them.
     """
     before = read_appends(spark, appends_path)
     candidates = feed_ops.first_valid_deliveries(feed)
@@ -102,9 +116,8 @@ def load_feed_into_ledger(spark: SparkSession, feed: DataFrame, ledger: DataFram
     floor = (ledger.select("id_transaction").unionByName(before.select("id_transaction"))
              .agg(F.max("id_transaction").alias("id_floor")))
     new_rows = feed_ops.assign_ledger_ids(fresh, floor)
-    new_rows.write.mode("append").parquet(appends_path)
-    stored = spark.read.schema(ACCEPTED_SCHEMA).parquet(appends_path)
-    return stored.join(candidates.select("feed_ref"), "feed_ref", "left_semi")
+    new_rows.write.mode("errorifexists").parquet(f"{appends_path}/load={uuid.uuid4().hex}")
+    return read_appends(spark, appends_path).join(candidates.select("feed_ref"), "feed_ref", "left_semi")
 
 
 def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,27 @@ def test_feed_load_twice_appends_nothing_twice(spark, small_dir):
     second = loads.load_transaction_feed(spark, small_dir).collect()
     assert sorted(first) == sorted(second)
     path = store.ledger_appends_path(spark, table_path(small_dir, "customer_transactions"))
-    stored = spark.read.parquet(path)
+    stored = store.read_appends(spark, path)
     assert stored.count() == stored.select("feed_ref").distinct().count() == len(first)
     ledger_max = read_ledger(spark, small_dir).agg(F.max("id_transaction")).first()[0]
     ids = sorted(r.id_transaction for r in first)
     assert ids[0] > ledger_max and len(set(ids)) == len(ids)
 
 
+def test_an_unfinished_load_is_ignored_and_redone(spark, small_dir, scratch):
+    import os
+    import uuid
+    feed, txns = read_feed(spark, small_dir), read_ledger(spark, small_dir)
+    path = f"{scratch}/appends-{uuid.uuid4().hex}"
+    # A load stopped before its commit leaves files but no _SUCCESS marker.
+    partial = f"{path}/load=stopped"
+    feed_ops.accepted_feed_rows(feed, txns).limit(5).write.parquet(partial)
+    os.remove(f"{partial}/_SUCCESS")
+    rows = store.load_feed_into_ledger(spark, feed, txns, path)
+    assert same(rows.drop("id_transaction"), feed_ops.accepted_feed_rows(feed, txns).drop("id_transaction"))
+    assert rows.count() == rows.select("feed_ref").distinct().count()
+
+
 def test_every_feed_row_is_accepted_or_quarantined_once(spark, odd_dir):
     feed = read_feed(spark, odd_dir)
     accepted = feed_ops.first_valid_deliveries(feed)
