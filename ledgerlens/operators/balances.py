@@ -6,9 +6,10 @@ deposit (type trimmed and lower-cased) adds its amount, any other or NULL
 type subtracts it; a NULL amount counts as 0; balances start at 0.
 
 Skew. One account can own a large share of the ledger, so no function here
-runs a window over a customer's raw rows. Running balances are a two-level
+runs a window over a customer's raw rows. Running balances are a three-level
 prefix sum: a window inside each bounded block of rows (see
-``operators.ledger``), plus a window over the customer's block totals. Monthly
+``operators.ledger``), one over the block totals of each customer-day, and one
+over each customer's day totals. Monthly
 and daily figures are aggregated per (customer, period) first, with map-side
 partial aggregation, and only then accumulated per customer; a customer's
 period table is bounded by the calendar, not by its row count.
@@ -37,15 +38,26 @@ def running_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
 
     Columns: customer_id, txn_date, id_transaction, running_balance, plus
     ``amount`` (the row's signed amount) for callers that need it.
+
+    Three-level prefix sum, each window bounded: rows within an id block
+    (at most 2**16 rows), blocks within a customer-day, and days within a
+    customer (bounded by the calendar).
     """
     rows = distinct_ledger(_only(txns, customer_ids))
     block_key = ["customer_id", "txn_date", "blk"]
     blocks = rows.groupBy(*block_key).agg(F.sum("amount").alias("block_sum"))
-    offsets = (blocks
-               .withColumn("offset", F.coalesce(F.sum("block_sum").over(
-                   Window.partitionBy("customer_id").orderBy("txn_date", "blk")
-                   .rowsBetween(*_BEFORE)), F.lit(0).cast("long")))
-               .select(*block_key, "offset"))
+    in_day = blocks.withColumn("in_day", F.coalesce(F.sum("block_sum").over(
+        Window.partitionBy("customer_id", "txn_date").orderBy("blk").rowsBetween(*_BEFORE)),
+        F.lit(0).cast("long")))
+    days = blocks.groupBy("customer_id", "txn_date").agg(F.sum("block_sum").alias("day_sum"))
+    day_offsets = days.select("customer_id", "txn_date", F.coalesce(F.sum("day_sum").over(
+        Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(*_BEFORE)),
+        F.lit(0).cast("long")).alias("day_offset"))
+    d = day_offsets.select(F.col("customer_id").alias("d_customer_id"),
+                           F.col("txn_date").alias("d_txn_date"), "day_offset")
+    offsets = (in_day.join(d, [in_day["customer_id"].eqNullSafe(d["d_customer_id"]),
+                               in_day["txn_date"].eqNullSafe(d["d_txn_date"])])
+               .select(*block_key, (F.col("day_offset") + F.col("in_day")).alias("offset")))
     local = rows.withColumn("local", F.sum("amount").over(
         Window.partitionBy(*block_key).orderBy("id_transaction").rowsBetween(*_UP_TO)))
     # A null-safe key match adds no inferred not-null filters to one side only,
