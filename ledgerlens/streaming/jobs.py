@@ -34,13 +34,15 @@ def _run_ledger_stream(spark: SparkSession, data_dir: str, name: str, outputs: t
 
 
 def stream_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger and keep every posting id's running balance current, restating rows that late arrivals change."""
+    """Stream the ledger and keep every posting id's running balance current, restating rows that
+    late arrivals change."""
     root = _run_ledger_stream(spark, data_dir, "running_balance", ("balance",))
     return ledger_stream.running_balances(spark, root)
 
 
 def stream_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger and keep month net flows and closing balances current, restating months that late rows change."""
+    """Stream the ledger and keep month net flows and closing balances current, restating months
+    that late rows change."""
     root = _run_ledger_stream(spark, data_dir, "monthly_balances", ("month",))
     return ledger_stream.monthly_balances(spark, root)
 
@@ -52,7 +54,8 @@ def stream_current_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed in arrival order, validate it, and append accepted rows to the ledger exactly once."""
+    """Stream the feed in arrival order, validate it, and append accepted rows to the ledger
+    exactly once."""
     root, ckpt = _locations(spark, "feed_load")
     stream = feed_stream.read_feed_stream(spark, table_path(data_dir, "txn_feed"))
     feed_stream.start_feed_stream(stream, read_ledger(spark, data_dir), root, ckpt).awaitTermination()
