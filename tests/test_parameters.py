@@ -23,7 +23,8 @@ def test_growth_threshold_changes_only_the_flag(spark, small_dir):
 
 def test_as_of_date_limits_current_balances(spark, small_dir):
     txns = read_ledger(spark, small_dir)
-    as_of = txns.agg(F.min("txn_date")).first()[0] + dt.timedelta(days=60)
+    # A month end, so month-end balances up to it give the expected balances.
+    as_of = txns.agg(F.last_day(F.date_add(F.min("txn_date"), 60))).first()[0]
     cur = balances.current_balances(txns, as_of=as_of)
     assert cur.agg(F.max("last_txn_date")).first()[0] <= as_of
     mb = balances.month_end_balances(txns).where(F.col("end_of_month") <= F.lit(as_of))
