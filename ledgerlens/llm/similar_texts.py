@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import LOWER, bytes_hasher, mixed, text_runs, word_spans
@@ -80,8 +80,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return row[new], shingle[new]
 
 
-def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) such that the sets of any two similar rows share a key."""
+def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key) such that the sets of any two similar rows share a key, and the empty classes of each row."""
+    most_empty = np.zeros(len(sizes), np.int64)
     total = np.zeros(len(sizes), np.uint64)
     np.add.at(total, row, shingle)
     rows, keys = [], []
@@ -111,12 +112,13 @@ def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple
         # With fewer filled classes than possible differences a set might agree with another on
         # empty classes only; such sets, one in hundreds, also list the shingles that hash lowest.
         empty = np.bincount(owner[~filled], minlength=len(sizes))
+        most_empty = np.maximum(most_empty, empty)
         for i in np.flatnonzero(use & (classes - empty <= most_differences(sizes, sizes * 100 // PERCENT))).tolist():
             tokens = np.sort(s[np.searchsorted(r, i) : np.searchsorted(r, i, "right")])
             tokens = tokens[: sizes[i] - -(-PERCENT * sizes[i] // 100) + 1]
             rows.append(np.full(len(tokens), i))
             keys.append(tokens * np.uint64(3) + np.uint64(group[i]))
-    return np.concatenate(rows), mixed(np.concatenate(keys))
+    return np.concatenate(rows), mixed(np.concatenate(keys)), most_empty
 
 
 def _indexed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,7 @@ def _indexed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size, np.uint64)
             np.add.at(total, row, mixed(shingle))
             sets = mixed(total + sizes.astype(np.uint64)).view(np.int64)
-            owner, key = index_keys(row, shingle, sizes)
+            owner, key, empty = index_keys(row, shingle, sizes)
             # Equal sets have equal keys: the first of them in this run lists them for all.
             _, leading = np.unique(sets, return_index=True)
             listed = np.zeros(size, bool)
@@ -138,8 +140,8 @@ def _indexed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.searchsorted(owner[order], np.arange(size + 1))
             keys = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(key[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).slice(base, size), pa.array(sizes), pa.array(np.where(sizes > 0, sets, 0)), keys],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [part.column(0).slice(base, size), pa.array(sizes), pa.array(np.where(sizes > 0, sets, 0)), pa.array(empty), keys],
+                ["doc_id", "n_shingles", "set_id", "empty", "keys"])
 
 
 def _sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +153,28 @@ def _sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0).slice(base, len(offsets) - 1), held], ["set_id", "shingles"])
 
 
+def least_shared_keys(small: Column, large: Column, empty: Column) -> Column:
+    """Keys that two similar sets of these sizes share at least, if one has so many empty classes."""
+    group = F.size(F.filter(F.array(*map(F.lit, _GROUPS.tolist())), lambda start: start <= large))
+    classes = F.get(F.array(F.lit(0), *map(F.lit, _CLASSES.tolist())), group)
+    differences = F.floor((small + large) * (100 - PERCENT) / (100 + PERCENT))
+    return F.when(large <= SMALL, 1).otherwise(F.greatest(F.lit(1), classes - differences - empty))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose similarity reaches ``PERCENT``."""
+    """The pairs (``a``, ``b``) of sets whose similarity reaches ``PERCENT``.
+
+    ``pairs`` has one row per key that ``x`` and ``y`` (structs of set and
+    sizes) share; those that share too few are not similar and go unread.
+    """
+    x, y = F.col("x"), F.col("y")
+    likely = pairs.groupBy("x", "y").agg(F.count("*").alias("keys")).where(
+        F.col("keys") >= least_shared_keys(F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"]), F.least(x["empty"], y["empty"])))
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        likely.select(x["set_id"].alias("a"), y["set_id"].alias("b")).join(left, "a").join(right, "b")
         .where(100 * shared >= PERCENT * (F.size("left") + F.size("right") - shared)).select("a", "b")
     )
 
@@ -170,38 +187,49 @@ def group_similar(docs: DataFrame) -> DataFrame:
     not even each other; texts with equal sets are always linked. Rows that
     repeat an id come back repeated; a null id stays null. Further columns are ignored.
     """
-    indexed = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _indexed, "doc_id long, n_shingles long, set_id long, keys array<long>"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    indexed = texts.mapInArrow(_indexed, "doc_id long, n_shingles long, set_id long, empty long, keys array<long>")
     by_key = Window.partitionBy("key")
-    # Only keys that different sets share are followed up.
-    shared = cut_lineage(
-        indexed.select(F.explode("keys").alias("key"), "set_id", F.col("n_shingles").alias("n"))
-        .withColumn("leader", F.min("set_id").over(by_key)).withColumn("last", F.max("set_id").over(by_key))
-        .where("leader <> last").drop("last")
+    item = F.struct("set_id", F.col("n_shingles").alias("n"), "empty")
+    # Only keys that different sets share are followed up, and only sets with as many of them as a similar one implies.
+    shared = (
+        indexed.select(F.explode("keys").alias("key"), item.alias("item"))
+        .withColumn("low", F.min("item").over(by_key)).withColumn("high", F.max("item").over(by_key))
+        .where("low.set_id <> high.set_id").select("key", "item").dropDuplicates(["key", "item"])
     )
-    named = indexed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    needed = shared.select("set_id").distinct().join(named, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
+    shared = cut_lineage(shared)
+    n = F.col("item.n")
+    partnered = shared.groupBy("item").agg(F.count("*").alias("keys")).where(
+        F.col("keys") >= F.when(n <= SMALL, 1).otherwise(least_shared_keys(F.floor(n * 100 / PERCENT), n, F.col("item.empty")))).select("item")
+    shared = cut_lineage(shared.join(partnered, "item"))
+
+    heads = cut_lineage(indexed.select("doc_id", "n_shingles", "set_id"))
+    named = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
+    needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
     sets = cut_lineage(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed, "doc_id").select("set_id", "text")
+        texts.join(needed, "doc_id").select("set_id", "text")
         .mapInArrow(_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
-    near = cut_lineage(_similar(shared.where("set_id <> leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), sets))
-    groups = cut_lineage(connected_components(near))
-    # Sets that share a key but hang together through no leader are compared with each other.
+
+    # First every set is compared with one leader per key.
+    leaders = shared.withColumn("leader", F.min("item").over(by_key)).where("leader <> item")
+    near = cut_lineage(_similar(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), sets))
+    groups = connected_components(near)
+    # Then sets that share a key and don't hang together yet are compared with each other.
     placed = (
-        shared.select("key", "set_id", "n").join(groups, F.col("set_id") == F.col("node"), "left")
-        .select("key", "set_id", "n", F.coalesce("component", "set_id").alias("part"))
+        shared.join(groups, F.col("item.set_id") == F.col("node"), "left")
+        .select("key", "item", F.coalesce("component", "item.set_id").alias("part"))
         .withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low <> high")
     )
-    x, y = placed.alias("x"), placed.alias("y")
+    x = placed.select("key", F.col("item").alias("x"), F.col("part").alias("x_part"))
+    y = placed.select("key", F.col("item").alias("y"), F.col("part").alias("y_part"))
     rest = x.join(y, "key").where(
-        (F.col("x.part") != F.col("y.part")) & (F.col("x.set_id") < F.col("y.set_id"))
-        & (100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n"))
-    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    links = near.union(_similar(rest, sets))
-    groups = connected_components(links)
+        (F.col("x_part") != F.col("y_part")) & (F.col("x.set_id") < F.col("y.set_id"))
+        & (100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")))
+    groups = connected_components(near.union(_similar(rest.select("x", "y"), sets)))
+
     member = named.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("part"))
     smallest = member.groupBy("part").agg(F.min("first_doc").alias("smallest"))
     ids = member.join(smallest, "part").select("set_id", "smallest")
-    return indexed.join(ids, "set_id", "left").select(
+    return heads.join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
