@@ -35,6 +35,9 @@ PERCENT = 85
 #: The largest set of which similar sets lack at most one shingle.
 SMALL = max(n for n in range(1, 1000) if (100 - PERCENT) * n // 100 <= 1)
 
+#: Sets per key that all others are compared with before those left over are compared with each other.
+LEADERS = 8
+
 
 def size_groups(limit: int = 2**40) -> list[int]:
     """Smallest sizes of the groups in which large sets are indexed, each about 1.6 times the one before."""
@@ -113,7 +116,8 @@ def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple
         # empty classes only; such sets, one in hundreds, also list the shingles that hash lowest.
         empty = np.bincount(owner[~filled], minlength=len(sizes))
         most_empty = np.maximum(most_empty, empty)
-        for i in np.flatnonzero(use & (classes - empty <= most_differences(sizes, sizes * 100 // PERCENT))).tolist():
+        partner = np.minimum(sizes * 100 // PERCENT, _GROUPS[group + 1] - 1)
+        for i in np.flatnonzero(use & (classes - empty <= most_differences(sizes, partner))).tolist():
             tokens = np.sort(s[np.searchsorted(r, i) : np.searchsorted(r, i, "right")])
             tokens = tokens[: sizes[i] - -(-PERCENT * sizes[i] // 100) + 1]
             rows.append(np.full(len(tokens), i))
@@ -210,8 +214,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
         texts.join(needed, "doc_id").select("set_id", "text")
         .mapInArrow(_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
 
-    # First every set is compared with one leader per key.
-    leaders = shared.withColumn("leader", F.min("item").over(by_key)).where("leader <> item")
+    # First every set is compared with a few leaders of its keys: one orders all sets alike, so a
+    # group of copies has the same leaders under all its keys, and hangs together through them.
+    first = [F.min(F.struct(F.xxhash64("item.set_id", F.lit(i)), "item")).over(by_key)["item"] for i in range(LEADERS)]
+    leaders = shared.select("key", "item", F.array_distinct(F.array(*first)).alias("leaders")).select(
+        F.explode("leaders").alias("leader"), "item").where("leader.set_id <> item.set_id")
     near = cut_lineage(_similar(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), sets))
     groups = connected_components(near)
     # Then sets that share a key and don't hang together yet are compared with each other.
