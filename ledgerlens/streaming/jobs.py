@@ -53,6 +53,13 @@ def stream_current_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_stream.current_allocation(spark, root)
 
 
+def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger and report, per month, the rows that were posted after later-dated ones and
+    so restate their customer's storage."""
+    root = _run_ledger_stream(spark, data_dir, "late_arrivals", ())
+    return ledger_stream.late_arrivals_by_month(spark, root)
+
+
 def stream_load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed in arrival order, validate it, and append accepted rows to the ledger
     exactly once."""

@@ -91,16 +91,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str
                      .join(starts, "customer_id"))
         prior = (old_flows.where(F.col("txn_date") < F.col("from_date"))
                  .groupBy("customer_id").agg(F.sum("flow").alias("prior")))
-        last_seen = old_flows.groupBy("customer_id").agg(
-            F.max(F.struct("txn_date", "id_transaction")).alias("last_seen"))
-        late = (new.join(last_seen, "customer_id")
-                .where(F.struct("txn_date", "id_transaction") < F.col("last_seen"))
-                .agg(F.count("*").alias("value"), F.min("txn_date").alias("txn_date"))
-                .where(F.col("value") > 0))
-
         parts = [_entries("row", new.select(*LEDGER_COLUMNS, F.col("amount").alias("value"))),
-                 _entries("flow", flows),
-                 _entries("late", late)]
+                 _entries("flow", flows)]
 
         if "balance" in outputs:
             affected = (stored_rows.join(starts, "customer_id")
@@ -173,17 +165,46 @@ def current_allocation(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", F.col("value").alias("balance"), F.col("value2").alias("data_allocated"))
 
 
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ledger rows that were posted after a later-dated row of their customer.
+
+    Adds ``days_late``, the days up to the latest date among the customer's
+    rows with a smaller posting id. Found from the smallest id of every customer
+    and day, so the answer doesn't depend on how the stream was cut into batches
+    and no task holds a customer's rows, only its days.
+    """
+    rows = read_store(spark, root, STORE_SCHEMA, kinds=["row"], extra_partitions=MONTH_PARTITION)
+    days = rows.groupBy("customer_id", "txn_date").agg(
+        F.min("id_transaction").alias("first_id"), F.max("id_transaction").alias("last_id"))
+    later = Window.partitionBy("customer_id").orderBy(F.desc("txn_date")).rowsBetween(Window.unboundedPreceding, -1)
+    passed = (days.withColumn("overtaken_from", F.min("first_id").over(later))
+              .withColumn("later_days", F.collect_list(F.struct("txn_date", "first_id")).over(later))
+              .where(F.col("last_id") > F.col("overtaken_from"))
+              .select("customer_id", "txn_date", "overtaken_from", "later_days"))
+    overtaking = F.filter("later_days", lambda d: d["first_id"] < F.col("id_transaction"))
+    return (rows.join(passed, ["customer_id", "txn_date"])
+            .where(F.col("id_transaction") > F.col("overtaken_from"))
+            .withColumn("days_late", F.datediff(F.array_max(overtaking)["txn_date"], "txn_date"))
+            .select("batch_id", "customer_id", "txn_date", "id_transaction", "days_late"))
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Per micro-batch: rows that arrived after later-dated rows of their customer."""
-    lt = read_store(spark, root, STORE_SCHEMA, kinds=["late"], extra_partitions=MONTH_PARTITION)
-    return lt.select("batch_id", F.col("value").alias("late_rows"),
-                     F.col("txn_date").alias("earliest_late_date"))
+    """Late rows per micro-batch; batches folded into a snapshot count as its last one."""
+    return late_rows(spark, root).groupBy("batch_id").agg(
+        F.count("*").alias("late_rows"), F.min("txn_date").alias("earliest_late_date"))
+
+
+def late_arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Late rows, their customers and the longest delay for each month that late rows restate."""
+    return late_rows(spark, root).groupBy(month_start("txn_date").alias("txn_month")).agg(
+        F.count("*").alias("late_rows"), F.count_distinct("customer_id").alias("late_customers"),
+        F.max("days_late").alias("max_days_late"))
 
 
 def compact_store(spark: SparkSession, root: str) -> int | None:
     """Write a snapshot of every committed batch so far; returns the last batch id in it.
 
-    Rows and late-arrival counts are kept, flows are summed per customer and
+    Rows are kept, flows are summed per customer and
     day, and only the latest version of each balance, month and customer
     entry is kept. Later batches and readers start from the newest snapshot,
     so each batch's work no longer grows with the number of batches before it.
@@ -198,7 +219,7 @@ def compact_store(spark: SparkSession, root: str) -> int | None:
         return current[0]
     entries = read_store(spark, root, STORE_SCHEMA, extra_partitions=MONTH_PARTITION)
     cols = [*STORE_COLUMNS, "kind", "part_month"]
-    kept = entries.where(F.col("kind").isin("row", "late")).select(*cols)
+    kept = entries.where(F.col("kind") == "row").select(*cols)
     flows = (entries.where(F.col("kind") == "flow")
              .groupBy("customer_id", "txn_date", "kind", "part_month")
              .agg(F.sum("value").alias("value"), F.max("id_transaction").alias("id_transaction"))

@@ -94,3 +94,21 @@ def test_feed_stream_matches_batch_load(spark, small_dir, scratch):
     quarantined = feed_stream.quarantined_rows(spark, store)
     assert loaded.count() + quarantined.count() == feed.count()
     assert same(quarantined, feed_ops.quarantine(feed))
+
+
+def test_late_rows_do_not_depend_on_batches(spark, small_dir, scratch):
+    txns = read_ledger(spark, small_dir)
+    latest, late = {}, []
+    for row in sorted(txns.distinct().collect(), key=lambda r: r.id_transaction):
+        before = latest.get(row.customer_id, row.txn_date)
+        if before > row.txn_date:
+            late.append((row.txn_date.replace(day=1), row.customer_id, (before - row.txn_date).days))
+        latest[row.customer_id] = max(before, row.txn_date)
+    want = {(m, sum(x[0] == m for x in late), len({x[1] for x in late if x[0] == m}), max(x[2] for x in late if x[0] == m))
+            for m in {x[0] for x in late}}
+    assert late
+    for batches in (1, 5):
+        store = f"{scratch}/late-{uuid.uuid4().hex}"
+        for i in range(batches):
+            ledger_stream.process_batch(txns.where(F.col("id_transaction") % batches == i), i, store, ())
+        assert {tuple(r) for r in ledger_stream.late_arrivals_by_month(spark, store).collect()} == want
