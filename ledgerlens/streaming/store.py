@@ -106,9 +106,8 @@ def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
                 if b > lower and (before_batch is None or b < before_batch)]
     parts = []
     if attempts:
-        df = spark.read.schema(schema).option("basePath", root).parquet(root)
-        chosen = spark.createDataFrame(attempts, "batch_id long, attempt string")
-        parts.append(df.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi"))
+        folders = [f"{root}/batch_id={batch}/attempt={attempt}" for batch, attempt in attempts]
+        parts.append(spark.read.schema(schema).option("basePath", root).parquet(*folders))
     if snap:
         upto, attempt, folder = snap
         snap_schema = T.StructType(list(data_schema.fields) + [PARTITION_FIELDS[2]] + extra)
