@@ -239,11 +239,9 @@ def overdrawn_customers(txns: DataFrame) -> DataFrame:
     rb = running_balance(txns)
     neg = rb.where(F.col("running_balance") < 0)
     return (neg.groupBy("customer_id")
-            .agg(F.min(F.struct("txn_date", "id_transaction")).alias("first"),
+            .agg(F.min("txn_date").alias("first_negative_date"),
                  F.min("running_balance").alias("min_balance"),
-                 F.count("*").alias("negative_rows"))
-            .select("customer_id", F.col("first.txn_date").alias("first_negative_date"),
-                    "min_balance", "negative_rows"))
+                 F.count("*").alias("negative_rows")))
 
 
 def closed_month_restatement(txns: DataFrame, added: DataFrame) -> DataFrame:

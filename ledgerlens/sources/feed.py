@@ -78,8 +78,14 @@ def deliveries(feed: DataFrame) -> DataFrame:
 
 
 def first_valid_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per feed_ref whose first delivery is valid, without ledger ids yet."""
-    firsts = deliveries(feed).where("is_first").select(*FEED_COLUMNS)
+    """One row per feed_ref whose first delivery is valid, without ledger ids yet.
+
+    The smallest row of a reference, in the order of :func:`deliveries`, is
+    its first delivery, so one grouped minimum finds it whole.
+    """
+    firsts = (feed.where(F.col("feed_ref").isNotNull()).groupBy("feed_ref")
+              .agg(F.min(F.struct("received_at", *RAW_FIELDS)).alias("first"))
+              .select("feed_ref", "first.*").select(*FEED_COLUMNS))
     p = parsed_feed(firsts).where(F.col("reason").isNull())
     return p.select("feed_ref", F.col("p_customer_id").alias("customer_id"),
                     F.col("p_txn_date").alias("txn_date"), F.col("p_txn_type").alias("txn_type"),
