@@ -158,6 +158,22 @@ def test_repeated_passage_stays_only_where_it_comes_first(spark):
     assert [out[i].text for i in (0, 2, 4, 6, 7, 8)] == [held[i] for i in (0, 2, 4, 6, 7, 8)]
 
 
+def test_passage_inside_sentences_is_cut_wherever_it_starts(spark):
+    passages = [" ".join(RNG.choice(VOCABULARY, n)) for n in [50] * 40 + [51, 60, 100] * 10]
+    rows = []
+    for i, passage in enumerate(passages):
+        rows += [(i, f"{prose(61)} {passage} {prose(43)}"), (100 + i, f"{prose(83)} {passage} {prose(30)}")]
+    out = {r.doc_id: r for r in substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc_id, text in rows:
+        before, passage, after = text.partition(passages[doc_id % 100])
+        if doc_id < 100:
+            assert out[doc_id].text == text
+        else:
+            assert out[doc_id].text.startswith(before) and out[doc_id].text.endswith(after)
+            assert len(words(out[doc_id].text)) - len(words(before + after)) <= 20
+            assert out[doc_id].n_removed_sentences > 0
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     # Invented insults mark the texts that stand for toxic ones.
     rows = [(i, prose(60) + (" you rotten gribblefink." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
