@@ -1,6 +1,6 @@
 """Join documents whose sets of word shingles are nearly equal, exactly and without comparing all pairs.
 
-Two sets with a Jaccard similarity of at least 0.85 must agree on some part of
+Two sets whose Jaccard similarity reaches a high limit must agree on some part of
 themselves. How that part is indexed depends on the size of the set:
 
 * Small sets enumerate subsets of fixed size: the whole set and, where the
@@ -13,12 +13,14 @@ themselves. How that part is indexed depends on the size of the set:
 
 Enumeration costs one key per shingle as long as one may be left out and a
 number that grows with the square beyond that, whereas the lists cost one key
-for every six shingles; the boundary is where the former stops being cheaper.
+for every few shingles; the boundary is where the former stops being cheaper.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,48 +31,59 @@ from ledgerlens.llm.arrays import LOWER, bytes_hasher, mixed, text_runs, word_sp
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import cut_lineage
 
-SHINGLE_WORDS = 4
-#: Least similarity in percent: 100 * intersection >= PERCENT * union.
-PERCENT = 85
-#: The largest set of which similar sets lack at most one shingle.
-SMALL = max(n for n in range(1, 1000) if (100 - PERCENT) * n // 100 <= 1)
-
 #: Sets per key that all others are compared with before those left over are compared with each other.
 LEADERS = 8
 
 
-def size_groups(limit: int = 2**40) -> list[int]:
-    """Smallest sizes of the groups in which large sets are indexed, each about 1.6 times the one before."""
-    starts = [SMALL + 1]
-    while starts[-1] < limit:
-        starts.append(int(starts[-1] * (100 / PERCENT) ** 3) + 1)
-    return starts
+@dataclass(frozen=True)
+class Rule:
+    """When texts are similar, and how their sets are indexed for it."""
+
+    shingle_words: int
+    #: Least similarity: 100 * intersection >= percent * union.
+    percent: int
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 50 <= self.percent <= 99:
+            raise ValueError("shingles need a word at least, and the percentage must lie between 50 and 99")
 
-def most_differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Shingles that only one of two similar sets of these sizes can hold."""
-    return (a + b) * (100 - PERCENT) // (100 + PERCENT)
+    @cached_property
+    def small(self) -> int:
+        """The largest set of which similar sets lack at most one shingle."""
+        return max(n for n in range(1, 1000) if (100 - self.percent) * n // 100 <= 1)
 
+    @cached_property
+    def groups(self) -> np.ndarray:
+        """Smallest sizes of the groups in which large sets are indexed; similar sets lie in one or in neighbours."""
+        starts = [self.small + 1]
+        while starts[-1] < 2**40:
+            starts.append(int(starts[-1] * (100 / self.percent) ** 3) + 1)
+        return np.array(starts)
 
-_GROUPS = np.array(size_groups())
-#: Classes per group: three more than the differences between similar sets of the group.
-_CLASSES = 3 + most_differences(_GROUPS[1:] - 1, _GROUPS[1:] - 1)
+    @cached_property
+    def classes(self) -> np.ndarray:
+        """Classes per group: three more than the differences between similar sets of the group."""
+        return 3 + self.most_differences(self.groups[1:] - 1, self.groups[1:] - 1)
 
+    def most_differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Shingles that only one of two similar sets of these sizes can hold."""
+        return (a + b) * (100 - self.percent) // (100 + self.percent)
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every distinct shingle of a run of texts, in order of both."""
     starts, ends, row = word_spans(data, offsets)
     words = bytes_hasher(LOWER[data]).spans(starts, ends)
     counts = np.bincount(row, minlength=len(offsets) - 1)
     combined = np.zeros(len(words), np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(shingle_words):
         combined = combined * np.uint64(0x9E3779B97F4A7C15)
         combined[: len(words) - i] += words[i:]
-    full = np.flatnonzero(row[: len(row) - SHINGLE_WORDS + 1] == row[SHINGLE_WORDS - 1 :]) if len(row) >= SHINGLE_WORDS else row[:0]
+    full = np.flatnonzero(row[: len(row) - shingle_words + 1] == row[shingle_words - 1 :]) if len(row) >= shingle_words else row[:0]
     rows, hashes = [row[full]], [combined[full]]
     # A shorter text is one shingle of all its words.
     begin = np.cumsum(counts) - counts
-    for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)).tolist():
+    for i in np.flatnonzero((counts > 0) & (counts < shingle_words)).tolist():
         value = np.uint64(counts[i])
         for w in words[begin[i] : begin[i] + counts[i]]:
             value = mixed(np.array([value]) + w)[0]
@@ -83,23 +96,23 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return row[new], shingle[new]
 
 
-def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, key) such that the sets of any two similar rows share a key, and the empty classes of each row."""
     most_empty = np.zeros(len(sizes), np.int64)
     total = np.zeros(len(sizes), np.uint64)
     np.add.at(total, row, shingle)
     rows, keys = [], []
-    small = np.flatnonzero((sizes > 0) & (sizes <= SMALL))
+    small = np.flatnonzero((sizes > 0) & (sizes <= rule.small))
     rows.append(small)
     keys.append(total[small])
-    one_out = sizes[row] * (100 - PERCENT) // 100 >= 1
-    one_out &= sizes[row] <= SMALL
+    one_out = sizes[row] * (100 - rule.percent) // 100 >= 1
+    one_out &= sizes[row] <= rule.small
     rows.append(row[one_out])
     keys.append(total[row[one_out]] - shingle[one_out])
     for shift in (0, 1):  # its own group, and the next one if a similar set may lie there
-        group = np.searchsorted(_GROUPS, sizes, "right") - 1 + shift
-        use = (sizes * 100 >= PERCENT * _GROUPS[group]) & (group >= 0)
-        classes = np.where(use, _CLASSES[np.maximum(group, 0)], 0)
+        group = np.searchsorted(rule.groups, sizes, "right") - 1 + shift
+        use = (sizes * 100 >= rule.percent * rule.groups[group]) & (group >= 0)
+        classes = np.where(use, rule.classes[np.maximum(group, 0)], 0)
         base = np.cumsum(classes) - classes
         mine = use[row]
         r, s = row[mine], shingle[mine]
@@ -116,25 +129,25 @@ def index_keys(row: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple
         # empty classes only; such sets, one in hundreds, also list the shingles that hash lowest.
         empty = np.bincount(owner[~filled], minlength=len(sizes))
         most_empty = np.maximum(most_empty, empty)
-        partner = np.minimum(sizes * 100 // PERCENT, _GROUPS[group + 1] - 1)
-        for i in np.flatnonzero(use & (classes - empty <= most_differences(sizes, partner))).tolist():
+        partner = np.minimum(sizes * 100 // rule.percent, rule.groups[group + 1] - 1)
+        for i in np.flatnonzero(use & (classes - empty <= rule.most_differences(sizes, partner))).tolist():
             tokens = np.sort(s[np.searchsorted(r, i) : np.searchsorted(r, i, "right")])
-            tokens = tokens[: sizes[i] - -(-PERCENT * sizes[i] // 100) + 1]
+            tokens = tokens[: sizes[i] - -(-rule.percent * sizes[i] // 100) + 1]
             rows.append(np.full(len(tokens), i))
             keys.append(tokens * np.uint64(3) + np.uint64(group[i]))
     return np.concatenate(rows), mixed(np.concatenate(keys)), most_empty
 
 
-def _indexed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _indexed(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for base, data, offsets in text_runs(part.column(1)):
-            row, shingle = shingle_sets(data, offsets)
+            row, shingle = shingle_sets(data, offsets, rule.shingle_words)
             size = len(offsets) - 1
             sizes = np.bincount(row, minlength=size)
             total = np.zeros(size, np.uint64)
             np.add.at(total, row, mixed(shingle))
             sets = mixed(total + sizes.astype(np.uint64)).view(np.int64)
-            owner, key, empty = index_keys(row, shingle, sizes)
+            owner, key, empty = index_keys(row, shingle, sizes, rule)
             # Equal sets have equal keys: the first of them in this run lists them for all.
             _, leading = np.unique(sets, return_index=True)
             listed = np.zeros(size, bool)
@@ -148,51 +161,54 @@ def _indexed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_id", "empty", "keys"])
 
 
-def _sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for base, data, offsets in text_runs(part.column(1)):
-            row, shingle = shingle_sets(data, offsets)
+            row, shingle = shingle_sets(data, offsets, rule.shingle_words)
             cuts = np.searchsorted(row, np.arange(len(offsets)))
             held = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingle.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(0).slice(base, len(offsets) - 1), held], ["set_id", "shingles"])
 
 
-def least_shared_keys(small: Column, large: Column, empty: Column) -> Column:
+def least_shared_keys(small: Column, large: Column, empty: Column, rule: Rule) -> Column:
     """Keys that two similar sets of these sizes share at least, if one has so many empty classes."""
-    group = F.size(F.filter(F.array(*map(F.lit, _GROUPS.tolist())), lambda start: start <= large))
-    classes = F.get(F.array(F.lit(0), *map(F.lit, _CLASSES.tolist())), group)
-    differences = F.floor((small + large) * (100 - PERCENT) / (100 + PERCENT))
-    return F.when(large <= SMALL, 1).otherwise(F.greatest(F.lit(1), classes - differences - empty))
+    group = F.size(F.filter(F.array(*map(F.lit, rule.groups.tolist())), lambda start: start <= large))
+    classes = F.get(F.array(F.lit(0), *map(F.lit, rule.classes.tolist())), group)
+    differences = F.floor((small + large) * (100 - rule.percent) / (100 + rule.percent))
+    return F.when(large <= rule.small, 1).otherwise(F.greatest(F.lit(1), classes - differences - empty))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose similarity reaches ``PERCENT``.
+def _similar(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets whose similarity reaches ``rule.percent``.
 
     ``pairs`` has one row per key that ``x`` and ``y`` (structs of set and
     sizes) share; those that share too few are not similar and go unread.
     """
     x, y = F.col("x"), F.col("y")
     likely = pairs.groupBy("x", "y").agg(F.count("*").alias("keys")).where(
-        F.col("keys") >= least_shared_keys(F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"]), F.least(x["empty"], y["empty"])))
+        F.col("keys") >= least_shared_keys(F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"]), F.least(x["empty"], y["empty"]), rule))
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     return (
         likely.select(x["set_id"].alias("a"), y["set_id"].alias("b")).join(left, "a").join(right, "b")
-        .where(100 * shared >= PERCENT * (F.size("left") + F.size("right") - shared)).select("a", "b")
+        .where(100 * shared >= rule.percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
     )
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
-    """Groups of documents linked by near-equal shingle sets.
+def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """Groups of documents linked by near-equal sets of shingles of ``shingle_words`` words.
+
+    Sets are linked if they share at least ``percent`` (50 to 99) percent of their union.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` reachable by links. Texts without a word are linked with nothing,
     not even each other; texts with equal sets are always linked. Rows that
     repeat an id come back repeated; a null id stays null. Further columns are ignored.
     """
+    rule = Rule(shingle_words, percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    indexed = texts.mapInArrow(_indexed, "doc_id long, n_shingles long, set_id long, empty long, keys array<long>")
+    indexed = texts.mapInArrow(partial(_indexed, rule), "doc_id long, n_shingles long, set_id long, empty long, keys array<long>")
     by_key = Window.partitionBy("key")
     item = F.struct("set_id", F.col("n_shingles").alias("n"), "empty")
     # Only keys that different sets share are followed up, and only sets with as many of them as a similar one implies.
@@ -204,7 +220,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     shared = cut_lineage(shared)
     n = F.col("item.n")
     partnered = shared.groupBy("item").agg(F.count("*").alias("keys")).where(
-        F.col("keys") >= F.when(n <= SMALL, 1).otherwise(least_shared_keys(F.floor(n * 100 / PERCENT), n, F.col("item.empty")))).select("item")
+        F.col("keys") >= F.when(n <= rule.small, 1).otherwise(least_shared_keys(F.floor(n * 100 / rule.percent), n, F.col("item.empty"), rule))).select("item")
     shared = cut_lineage(shared.join(partnered, "item"))
 
     heads = cut_lineage(indexed.select("doc_id", "n_shingles", "set_id"))
@@ -212,14 +228,14 @@ def group_similar(docs: DataFrame) -> DataFrame:
     needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
     sets = cut_lineage(
         texts.join(needed, "doc_id").select("set_id", "text")
-        .mapInArrow(_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
+        .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
 
     # First every set is compared with a few leaders of its keys: one orders all sets alike, so a
     # group of copies has the same leaders under all its keys, and hangs together through them.
     first = [F.min(F.struct(F.xxhash64("item.set_id", F.lit(i)), "item")).over(by_key)["item"] for i in range(LEADERS)]
     leaders = shared.select("key", "item", F.array_distinct(F.array(*first)).alias("leaders")).select(
         F.explode("leaders").alias("leader"), "item").where("leader.set_id <> item.set_id")
-    near = cut_lineage(_similar(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), sets))
+    near = cut_lineage(_similar(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), sets, rule))
     groups = connected_components(near)
     # Then sets that share a key and don't hang together yet are compared with each other.
     placed = (
@@ -231,8 +247,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     y = placed.select("key", F.col("item").alias("y"), F.col("part").alias("y_part"))
     rest = x.join(y, "key").where(
         (F.col("x_part") != F.col("y_part")) & (F.col("x.set_id") < F.col("y.set_id"))
-        & (100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")))
-    groups = connected_components(near.union(_similar(rest.select("x", "y"), sets)))
+        & (100 * F.least("x.n", "y.n") >= rule.percent * F.greatest("x.n", "y.n")))
+    groups = connected_components(near.union(_similar(rest.select("x", "y"), sets, rule)))
 
     member = named.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("part"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import (
     bpe, embeddings, mixing, pages, quality, sharding, similar_texts, substrings, token_counts, toxicity,
 )
@@ -125,7 +126,8 @@ def test_token_counts_are_those_of_the_best_cut():
         assert count in {len(cut) for cut in best(piece) if sum(scores[x] for x in cut) == pytest.approx(top)}
 
 
-def test_similar_documents_match_all_pairs(spark):
+@pytest.mark.parametrize(("shingle_words", "percent"), [(4, 85), (5, 80)])
+def test_similar_documents_match_all_pairs(spark, shingle_words, percent):
     base = [words(prose(n)) for n in (5, 12, 16, 20, 40, 90, 300)]
     texts = list(ODD)
     for w in base:
@@ -138,16 +140,23 @@ def test_similar_documents_match_all_pairs(spark):
     sets = []
     for text in texts:
         w = words(text.lower() if text else text)
-        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i : i + shingle_words]) for i in range(max(1, len(w) - shingle_words + 1))} if w else set())
     root = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.group_similar(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.group_similar(docs, shingle_words, percent).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_corpus_keeps_one_of_texts_that_differ_in_a_few_words(spark):
+    text = words(prose(100))
+    edited = [*text[:30], "changed", *text[31:70], "changed", *text[71:]]  # 86 of 106 runs of five words are shared
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited)), (3, prose(100))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3]
+
+
 def test_repeated_passage_stays_only_where_it_comes_first(spark):
     passage, texts = prose(64), [prose(80) for _ in range(6)]
     held = [f"{t}\n{passage}\n{prose(40)}" if i % 2 else t for i, t in enumerate(texts)] + [None, "", "Short. Short."]
