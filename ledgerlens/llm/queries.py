@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    bpe, embeddings, mixing, pages, quality, sharding, similar_texts, substrings, token_counts, toxicity,
+    bpe, conversations, embeddings, manifest, mixing, pages, personal_data, quality, sharding, similar_texts, substrings, token_counts, toxicity,
 )
 from ledgerlens.llm.pretokens import rank_file
 
@@ -75,3 +77,38 @@ def near_equal_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, and what they say of a copy in which a fifth of the texts lost their capitals."""
+    docs = _table(spark, data_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select(
+        "doc_id", "source", manifest.row_digest(*fields).alias("leaf"),
+        F.when(changed, manifest.row_digest(*fields[:-1], lower)).alias("changed_leaf"))
+    proven = manifest.prove_rows(leaves, "source", "doc_id", "leaf").withColumn(
+        "folded_root", manifest.folded_root(F.coalesce("changed_leaf", "leaf"), F.col("path")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings shared by conversations, after every conversation took its first turns from that whose id ends the last five."""
+    paths = conversations.conversation_paths(_table(spark, data_dir, "conversations"))
+    conv_id = F.col("conv_id")
+    taken = (F.crc32(conv_id.cast("string")) % 9).cast("int")
+    return conversations.prefix_trie(conversations.graft(paths, conv_id - conv_id % 5, taken))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document: counts of the four certain kinds, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    certain = ("email", "ip", "card", "phone")
+    base = personal_data.only_kinds(F.col("spans"), *certain)
+    return found.select(
+        "doc_id",
+        *[personal_data.count_spans(F.col("spans"), name).alias(f"n_{name}") for name in certain],
+        F.sha2(personal_data.written_spans(base), 256).alias("base_sha256"), personal_data.written_spans(F.col("spans")).alias("spans"))
