@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import allocation, balances, ledger, nodes
+from ledgerlens.sources import appends, store
 from ledgerlens.sources import feed as feed_ops
-from ledgerlens.sources import store
 from ledgerlens.sources.tables import read_feed, read_ledger, read_nodes
 
 
@@ -46,8 +46,13 @@ def allocation_requirement_report(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feed in ``data_dir`` and append its accepted rows to that ledger."""
-    return store.load_transaction_feed(spark, data_dir)
+    """Validate the feed in ``data_dir``, append its accepted rows to that ledger and quarantine the rest."""
+    return appends.loaded_rows(spark, appends.load_feed(spark, data_dir))
+
+
+def ledger_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ledger once the feed is loaded: posted rows, and those that batch or stream loads added."""
+    return appends.full_ledger(read_ledger(spark, data_dir), appends.loaded_rows(spark, appends.load_feed(spark, data_dir)))
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

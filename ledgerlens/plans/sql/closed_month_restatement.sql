@@ -3,8 +3,8 @@ WITH d AS (
     FROM txn_feed GROUP BY ALL
 ),
 r AS (
-    SELECT *, row_number() OVER (PARTITION BY feed_ref ORDER BY received_at NULLS FIRST, customer_ref NULLS FIRST,
-                                 txn_date NULLS FIRST, txn_type NULLS FIRST, txn_amount NULLS FIRST) = 1 AS is_first
+    SELECT *, row_number() OVER (PARTITION BY feed_ref ORDER BY received_at NULLS FIRST, customer_ref NULLS LAST,
+                                 txn_date NULLS LAST, txn_type NULLS LAST, txn_amount NULLS LAST) = 1 AS is_first
     FROM d
 ),
 t AS (

@@ -8,13 +8,13 @@ Every feed field is text. After trimming white space, a message is valid when:
 * txn_amount is ASCII digits only, with value at most 2147483647.
 
 NULL or empty fields are invalid. Only the first delivery of a feed_ref
-counts: the earliest received_at (identical copies are one delivery, the
+counts: the earliest received_at, and of different rows that share it the
+smallest by their fields, NULL last (identical copies are one delivery, the
 others are redelivered). Later deliveries are ignored however late.
 
 Scale: copies are collapsed by a grouped count (map-side partial
 aggregation), the first delivery per feed_ref is a grouped ``min`` of a
-struct, and rows are expanded back to their multiplicity only for the
-quarantine report.
+struct, and rows are expanded back to their multiplicity only at the end.
 """
 
 from __future__ import annotations
@@ -63,18 +63,36 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
         F.when(ok_amount, amt.cast("long")).cast("int").alias("p_txn_amount"))
 
 
-def deliveries(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows with their copy count ``copies`` and ``is_first``.
+def delivery_order() -> Column:
+    """What a feed_ref's first delivery is the smallest of: receipt time, then raw fields with NULL last."""
+    fields = [c for f in RAW_FIELDS for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))]
+    return F.struct("received_at", *fields)
 
-    The first delivery of a feed_ref is its distinct row with the smallest
-    (received_at, raw fields); NULLs order first.
+
+def deliveries(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Distinct feed rows not in ``known``, with their number of ``copies`` and ``is_first``.
+
+    ``known`` has messages recorded earlier, one row each, and ``again``: whether the
+    feed may hold them once more. As many copies of those are left out as were
+    recorded, and no other delivery of a known feed_ref is its first.
     """
-    distinct = feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count("*").alias("copies"))
-    order_key = F.struct("received_at", *RAW_FIELDS)
-    firsts = distinct.groupBy("feed_ref").agg(F.min(order_key).alias("_first"))
-    return (distinct.join(firsts, "feed_ref")
-            .withColumn("is_first", F.col("_first").eqNullSafe(order_key))
-            .drop("_first"))
+    counted = feed.select(*FEED_COLUMNS, F.lit(1).alias("n"), F.lit(False).alias("old"))
+    if known is not None:
+        counted = counted.unionByName(known.select(*FEED_COLUMNS, F.when(F.col("again"), -1).otherwise(0).alias("n"), F.lit(True).alias("old")))
+    distinct = counted.groupBy(*FEED_COLUMNS).agg(F.sum("n").alias("copies"), F.max("old").alias("old"))
+    firsts = distinct.groupBy("feed_ref").agg(F.min(delivery_order()).alias("_first"), F.max("old").alias("_known"))
+    return (distinct.where(F.col("copies") > 0).drop("old").join(firsts, "feed_ref")
+            .withColumn("is_first", ~F.col("_known") & F.col("_first").eqNullSafe(delivery_order()))
+            .drop("_first", "_known"))
+
+
+def judged_messages(delivered: DataFrame) -> DataFrame:
+    """One row per message of ``delivered`` (see :func:`deliveries`): its fields, their parsed values and
+    ``reason``, NULL for the messages that the ledger takes."""
+    checked = parsed_feed(delivered)
+    each = checked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    first = F.col("is_first") & (F.col("_copy") == 1)
+    return each.withColumn("reason", F.when(first, F.col("reason")).otherwise("redelivered")).drop("copies", "is_first", "_copy")
 
 
 def first_valid_deliveries(feed: DataFrame) -> DataFrame:
@@ -84,7 +102,7 @@ def first_valid_deliveries(feed: DataFrame) -> DataFrame:
     its first delivery, so one grouped minimum finds it whole.
     """
     firsts = (feed.where(F.col("feed_ref").isNotNull()).groupBy("feed_ref")
-              .agg(F.min(F.struct("received_at", *RAW_FIELDS)).alias("first"))
+              .agg(F.min(delivery_order()).alias("first"))
               .select("feed_ref", "first.*").select(*FEED_COLUMNS))
     p = parsed_feed(firsts).where(F.col("reason").isNull())
     return p.select("feed_ref", F.col("p_customer_id").alias("customer_id"),
@@ -98,14 +116,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     Copies beyond the first delivery are 'redelivered'; a rejected first
     delivery carries the name of its first failing check.
     """
-    checked = parsed_feed(deliveries(feed))
-    rejected_first = (checked.where(F.col("is_first") & F.col("reason").isNotNull())
-                      .select(*FEED_COLUMNS, "reason"))
-    extra = F.when(F.col("is_first"), F.col("copies") - 1).otherwise(F.col("copies"))
-    redelivered = (checked.select(*FEED_COLUMNS, extra.alias("_n")).where(F.col("_n") > 0)
-                   .select(*FEED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"))
-                   .select(*FEED_COLUMNS, F.lit("redelivered").alias("reason")))
-    return rejected_first.unionByName(redelivered)
+    return judged_messages(deliveries(feed)).where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 
 
 def assign_ledger_ids(accepted: DataFrame, id_floor: DataFrame) -> DataFrame:

@@ -1,40 +1,18 @@
-"""Writing tables: typed bank tables, derived tables, and idempotent ledger appends.
+"""Writing tables: typed bank tables and derived tables.
 
 Derived tables are written to a new folder per run under the session's
 warehouse folder and read back, so a caller always gets what was committed.
-Nothing here deletes or overwrites an existing folder.
-
-Ledger appends. Rows loaded from the feed are appended to an append table
-that belongs to one ledger (keyed by the ledger's location). A load first
-removes feed_refs already present there, so running it again, or after a
-stop, appends nothing twice; posting ids continue above every id in the
-ledger and in earlier appends.
+Nothing here deletes or overwrites an existing folder. Rows loaded from the feed
+go to the ledger's append table (see ``sources.appends``).
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerlens.session import fresh_table_path, warehouse_root
-from ledgerlens.sources import feed as feed_ops
-from ledgerlens.sources.tables import SCHEMAS, read_table, table_path
-
-ACCEPTED_SCHEMA = T.StructType([
-    T.StructField("feed_ref", T.StringType(), True),
-    T.StructField("customer_id", T.LongType(), True),
-    T.StructField("txn_date", T.DateType(), True),
-    T.StructField("txn_type", T.StringType(), True),
-    T.StructField("txn_amount", T.IntegerType(), True),
-    T.StructField("received_at", T.TimestampType(), True),
-    T.StructField("id_transaction", T.LongType(), True),
-])
 
+from ledgerlens.session import fresh_table_path
+from ledgerlens.sources.tables import SCHEMAS, read_table
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet to a new folder and return the table read back."""
@@ -71,58 +49,3 @@ def setup_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def ledger_appends_path(spark: SparkSession, ledger_location: str) -> str:
-    """Location of the append table belonging to the ledger at ``ledger_location``."""
-    if "://" not in ledger_location:
-        ledger_location = os.path.abspath(ledger_location)
-    key = hashlib.sha1(ledger_location.encode("utf-8")).hexdigest()[:16]
-    return f"{warehouse_root(spark)}/ledger_appends/{key}"
-
-
-def committed_loads(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the loads appended to ``path`` whose write finished (_SUCCESS present)."""
-    jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/_SUCCESS")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(status.getPath().getParent().toString() for status in (fs.globStatus(glob) or []))
-
-
-def read_appends(spark: SparkSession, path: str) -> DataFrame:
-    """Rows appended by finished loads (empty when there are none).
-
-    A load stopped before its write finished left no _SUCCESS marker and is
-    not read, so running the load again appends its rows exactly once.
-    """
-    loads = committed_loads(spark, path)
-    if not loads:
-        return spark.createDataFrame([], ACCEPTED_SCHEMA)
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(*loads)
-
-
-def load_feed_into_ledger(spark: SparkSession, feed: DataFrame, ledger: DataFrame,
-                          appends_path: str) -> DataFrame:
-    """Append the feed's accepted rows to the ledger's append table, idempotently.
-
-    Each load writes a new folder ``load=<id>``; feed_refs already present in
-    finished loads are skipped, and posting ids continue above every id in the
-    ledger and in finished loads. Returns the accepted rows of this feed as
-    stored, ids included, whether this call or an earlier one appended them.
-    """
-    before = read_appends(spark, appends_path)
-    candidates = feed_ops.first_valid_deliveries(feed)
-    fresh = candidates.join(before.select("feed_ref"), "feed_ref", "left_anti")
-    floor = (ledger.select("id_transaction").unionByName(before.select("id_transaction"))
-             .agg(F.max("id_transaction").alias("id_floor")))
-    new_rows = feed_ops.assign_ledger_ids(fresh, floor)
-    new_rows.write.mode("errorifexists").parquet(f"{appends_path}/load={uuid.uuid4().hex}")
-    return read_appends(spark, appends_path).join(candidates.select("feed_ref"), "feed_ref", "left_semi")
-
-
-def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the feed in ``data_dir`` and append its accepted rows to that ledger."""
-    ledger_location = table_path(data_dir, "customer_transactions")
-    return load_feed_into_ledger(spark, read_table(spark, data_dir, "txn_feed"),
-                                 read_table(spark, data_dir, "customer_transactions"),
-                                 ledger_appends_path(spark, ledger_location))

@@ -1,39 +1,19 @@
-"""Continuous load of the raw transaction feed into the ledger.
+"""Continuous load of the raw transaction feed into the ledger's append table.
 
-Each micro-batch of feed messages (read in received_at order):
-
-1. collapses identical copies and finds, per feed_ref, the batch's first
-   delivery;
-2. drops feed_refs whose first delivery was seen by an earlier batch (their
-   rows here are redeliveries), reading only those feed_refs' 'seen' entries;
-3. validates first deliveries; accepted rows get new posting ids above the
-   ledger's maximum and every id handed out before; the rest, and every
-   redelivery, go to quarantine with their reason.
-
-All of a batch's output is one write of the versioned store (see
-``streaming.store``), so a replay after a restart appends nothing twice.
+Each micro-batch of feed messages (read in received_at order) is recorded as in a
+batch load: the first delivery of each new feed_ref is accepted or rejected by its
+fields, all later deliveries are quarantined. The append table passes over a
+micro-batch that it has recorded, so a replay after a restart adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.sources import feed as feed_ops
+from ledgerlens.sources.appends import last_posting_id, record_messages
 from ledgerlens.sources.tables import TXN_FEED_SCHEMA
-from ledgerlens.streaming.store import read_store, stream_reader_target, write_batch
-
-STORE_SCHEMA = T.StructType(list(TXN_FEED_SCHEMA.fields) + [
-    T.StructField("reason", T.StringType(), True),
-    T.StructField("customer_id", T.LongType(), True),
-    T.StructField("p_txn_date", T.DateType(), True),
-    T.StructField("p_txn_type", T.StringType(), True),
-    T.StructField("p_txn_amount", T.IntegerType(), True),
-    T.StructField("id_transaction", T.LongType(), True),
-])
-STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
+from ledgerlens.streaming.store import stream_reader_target
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,71 +25,16 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(target)
 
 
-def _entries(kind: str, df: DataFrame) -> DataFrame:
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(STORE_SCHEMA[c].dataType).alias(c)
-                       for c in STORE_COLUMNS], F.lit(kind).alias("kind"))
-
-
-def process_feed_batch(batch: DataFrame, batch_id: int, root: str, ledger: DataFrame) -> None:
-    """Validate one micro-batch of feed messages and record its loaded and quarantined rows."""
-    spark = batch.sparkSession
-    msgs = batch.select(*feed_ops.FEED_COLUMNS).persist()
-    try:
-        earlier = read_store(spark, root, STORE_SCHEMA, before_batch=batch_id, kinds=["seen", "accepted"])
-        refs = msgs.select("feed_ref").distinct()
-        seen_before = (earlier.where(F.col("kind") == "seen").select("feed_ref")
-                       .join(refs, "feed_ref", "left_semi"))
-        d = feed_ops.deliveries(msgs).join(seen_before.withColumn("_old", F.lit(True)), "feed_ref", "left")
-        d = d.withColumn("is_first", F.col("is_first") & F.col("_old").isNull())
-        checked = feed_ops.parsed_feed(d)
-
-        firsts = checked.where("is_first")
-        accepted = (firsts.where(F.col("reason").isNull())
-                    .select("feed_ref", F.col("p_customer_id").alias("customer_id"),
-                            F.col("p_txn_date").alias("txn_date"), F.col("p_txn_type").alias("txn_type"),
-                            F.col("p_txn_amount").alias("txn_amount"), "received_at"))
-        floor = (ledger.select("id_transaction")
-                 .unionByName(earlier.where(F.col("kind") == "accepted").select("id_transaction"))
-                 .agg(F.max("id_transaction").alias("id_floor")))
-        with_ids = feed_ops.assign_ledger_ids(accepted, floor)
-
-        rejected_first = firsts.where(F.col("reason").isNotNull()).select(*feed_ops.FEED_COLUMNS, "reason")
-        extra = F.when(F.col("is_first"), F.col("copies") - 1).otherwise(F.col("copies"))
-        redelivered = (checked.select(*feed_ops.FEED_COLUMNS, extra.alias("_n")).where(F.col("_n") > 0)
-                       .select(*feed_ops.FEED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"))
-                       .select(*feed_ops.FEED_COLUMNS, F.lit("redelivered").alias("reason")))
-
-        out = (_entries("seen", firsts.select("feed_ref"))
-               .unionByName(_entries("accepted", with_ids.select(
-                   "feed_ref", "customer_id", F.col("txn_date").alias("p_txn_date"),
-                   F.col("txn_type").alias("p_txn_type"), F.col("txn_amount").alias("p_txn_amount"),
-                   "received_at", "id_transaction")))
-               .unionByName(_entries("quarantine", rejected_first.unionByName(redelivered))))
-        write_batch(out, root, batch_id)
-    finally:
-        msgs.unpersist()
-
-
-def start_feed_stream(stream: DataFrame, ledger: DataFrame, root: str, checkpoint: str,
+def start_feed_stream(stream: DataFrame, ledger: DataFrame, path: str, checkpoint: str,
                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start loading ``stream`` into the store at ``root``; restartable from ``checkpoint``."""
+    """Start loading ``stream`` into the append table at ``path``; restartable from ``checkpoint``.
+
+    The checkpoint's location also names the stream in the table.
+    """
+    last_id = last_posting_id(ledger)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_feed_batch(df, bid, root, ledger))
+              .foreachBatch(lambda messages, batch: record_messages(messages, last_id, path, checkpoint, batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
-
-
-def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows appended to the ledger so far."""
-    a = read_store(spark, root, STORE_SCHEMA, kinds=["accepted"])
-    return a.select("feed_ref", "customer_id", F.col("p_txn_date").alias("txn_date"),
-                    F.col("p_txn_type").alias("txn_type"), F.col("p_txn_amount").alias("txn_amount"),
-                    "received_at", "id_transaction")
-
-
-def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Feed rows not loaded, with their reason."""
-    q = read_store(spark, root, STORE_SCHEMA, kinds=["quarantine"])
-    return q.select(*feed_ops.FEED_COLUMNS, "reason")

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import checkpoint_root, warehouse_root
+from ledgerlens.sources import appends
 from ledgerlens.sources.tables import read_ledger, table_path
 from ledgerlens.streaming import feed_stream, ledger_stream
 
@@ -63,7 +64,8 @@ def stream_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed in arrival order, validate it, and append accepted rows to the ledger
     exactly once."""
-    root, ckpt = _locations(spark, "feed_load")
+    _, ckpt = _locations(spark, "feed_load")
+    path = appends.appends_path(spark, table_path(data_dir, "customer_transactions"))
     stream = feed_stream.read_feed_stream(spark, table_path(data_dir, "txn_feed"))
-    feed_stream.start_feed_stream(stream, read_ledger(spark, data_dir), root, ckpt).awaitTermination()
-    return feed_stream.loaded_rows(spark, root)
+    feed_stream.start_feed_stream(stream, read_ledger(spark, data_dir), path, ckpt).awaitTermination()
+    return appends.loaded_rows(spark, path)

@@ -1,11 +1,15 @@
 """Loading and writing jobs: idempotent feed load, complete quarantine,
 exact round trips of written tables."""
 
+import uuid
+
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import balances
 from ledgerlens.plans import loads
+from ledgerlens.sources import appends, store
 from ledgerlens.sources import feed as feed_ops
-from ledgerlens.sources import store
 from ledgerlens.sources.tables import read_feed, read_ledger, read_nodes, read_regions, table_path
 
 
@@ -17,26 +21,60 @@ def test_feed_load_twice_appends_nothing_twice(spark, small_dir):
     first = loads.load_transaction_feed(spark, small_dir).collect()
     second = loads.load_transaction_feed(spark, small_dir).collect()
     assert sorted(first) == sorted(second)
-    path = store.ledger_appends_path(spark, table_path(small_dir, "customer_transactions"))
-    stored = store.read_appends(spark, path)
-    assert stored.count() == stored.select("feed_ref").distinct().count() == len(first)
+    path = appends.appends_path(spark, table_path(small_dir, "customer_transactions"))
+    assert same(appends.quarantined_rows(spark, path), feed_ops.quarantine(read_feed(spark, small_dir)))
     ledger_max = read_ledger(spark, small_dir).agg(F.max("id_transaction")).first()[0]
     ids = sorted(r.id_transaction for r in first)
     assert ids[0] > ledger_max and len(set(ids)) == len(ids)
 
 
-def test_an_unfinished_load_is_ignored_and_redone(spark, small_dir, scratch):
-    import os
-    import uuid
-    feed, txns = read_feed(spark, small_dir), read_ledger(spark, small_dir)
+def check_append_table(spark, feed, txns, path):
+    """All messages recorded once, as one batch load of the whole feed would."""
+    loaded = appends.loaded_rows(spark, path)
+    assert same(loaded.drop("id_transaction"), feed_ops.first_valid_deliveries(feed))
+    assert same(appends.quarantined_rows(spark, path), feed_ops.quarantine(feed))
+    ids = loaded.agg(F.count("*"), F.count_distinct("id_transaction"), F.min("id_transaction")).first()
+    assert ids[0] == ids[1] and ids[2] > appends.last_posting_id(txns)
+
+
+def test_an_unpublished_load_is_ignored_and_redone(spark, odd_dir, scratch, monkeypatch):
+    feed, txns = read_feed(spark, odd_dir), read_ledger(spark, odd_dir)
     path = f"{scratch}/appends-{uuid.uuid4().hex}"
-    # A load stopped before its commit leaves files but no _SUCCESS marker.
-    partial = f"{path}/load=stopped"
-    feed_ops.accepted_feed_rows(feed, txns).limit(5).write.parquet(partial)
-    os.remove(f"{partial}/_SUCCESS")
-    rows = store.load_feed_into_ledger(spark, feed, txns, path)
-    assert same(rows.drop("id_transaction"), feed_ops.accepted_feed_rows(feed, txns).drop("id_transaction"))
-    assert rows.count() == rows.select("feed_ref").distinct().count()
+    publish = appends._publish
+    with monkeypatch.context() as stop:
+        stop.setattr(appends, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            appends.record_messages(feed, 0, path)
+    assert appends.loaded_rows(spark, path).count() == 0
+
+    calls = []
+
+    def late(spark_, path_, commit):
+        """Another load takes the number first."""
+        if not calls:
+            calls.append(commit)
+            half = feed.where(F.crc32("feed_ref") % 2 == 0)
+            appends.record_messages(half, appends.last_posting_id(txns), path, "another stream", 0)
+        return publish(spark_, path_, commit)
+
+    monkeypatch.setattr(appends, "_publish", late)
+    appends.record_messages(feed, appends.last_posting_id(txns), path)
+    assert [c.writer for c in appends.commits(spark, path)] == ["another stream", "batch"]
+    check_append_table(spark, feed, txns, path)
+
+
+def test_whole_ledger_holds_posted_and_loaded_rows_once(spark, small_dir):
+    ledger = loads.ledger_after_load(spark, small_dir)
+    txns, feed = read_ledger(spark, small_dir), read_feed(spark, small_dir)
+    assert same(ledger.where("feed_ref is null").select(*txns.columns), txns.distinct())
+    assert ledger.where("feed_ref is not null").count() == feed_ops.first_valid_deliveries(feed).count()
+    assert ledger.count() == ledger.select("id_transaction").distinct().count()
+    # Month ends of closed months follow from it.
+    horizon = balances.default_horizon(txns)
+    dense = balances.month_end_balances_dense(ledger, horizon)
+    restated = loads.closed_month_restatement(spark, small_dir)
+    wrong = restated.join(dense, ["customer_id", "end_of_month"], "left").where("not new_closing_balance <=> closing_balance")
+    assert restated.count() > 0 and wrong.count() == 0
 
 
 def test_every_feed_row_is_accepted_or_quarantined_once(spark, odd_dir):

@@ -9,9 +9,10 @@ import uuid
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances
-from ledgerlens.sources import feed as feed_ops
+from ledgerlens.sources import appends
 from ledgerlens.sources.tables import read_feed, read_ledger
 from ledgerlens.streaming import feed_stream, ledger_stream
+from test_loads import check_append_table
 
 
 def split_into_files(df, order_col, parts, folder):
@@ -84,16 +85,11 @@ def test_feed_stream_matches_batch_load(spark, small_dir, scratch):
         shutil.copy(f, source)
     feed_stream.start_feed_stream(feed_stream.read_feed_stream(spark, source, 1), txns, store, ckpt).awaitTermination()
 
-    loaded = feed_stream.loaded_rows(spark, store)
-    batch = feed_ops.accepted_feed_rows(feed, txns)
-    cols = ["feed_ref", "customer_id", "txn_date", "txn_type", "txn_amount", "received_at"]
-    assert same(loaded.select(*cols), batch.select(*cols))
-    ids = loaded.agg(F.count("*"), F.count_distinct("id_transaction"), F.min("id_transaction")).first()
-    assert ids[0] == ids[1]
-    assert ids[2] > txns.agg(F.max("id_transaction")).first()[0]
-    quarantined = feed_stream.quarantined_rows(spark, store)
-    assert loaded.count() + quarantined.count() == feed.count()
-    assert same(quarantined, feed_ops.quarantine(feed))
+    check_append_table(spark, feed, txns, store)
+    # Neither a batch load nor a second stream over the same feed adds anything.
+    appends.record_messages(feed, appends.last_posting_id(txns), store)
+    feed_stream.start_feed_stream(feed_stream.read_feed_stream(spark, source, 2), txns, store, f"{base}/again").awaitTermination()
+    check_append_table(spark, feed, txns, store)
 
 
 def test_late_rows_do_not_depend_on_batches(spark, small_dir, scratch):
