@@ -42,3 +42,23 @@ def rank_share_percentiles(df: DataFrame, keys: list[str], value: str,
     if extra_aggs is not None:
         aggs.extend(extra_aggs())
     return ranked.groupBy(*keys).agg(*aggs)
+
+
+def count_percentiles(df: DataFrame, keys: list[str], value: str, percents: Iterable[int], band: float = 0.01) -> DataFrame:
+    """Per group: ``perc_{p}th``, a value whose count of values at or below it lies within ``band`` of
+    the wanted share of n, the nearest such value; where ties leave none, the smallest value beyond.
+
+    Works on counts per distinct value, like :func:`rank_share_percentiles`.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("cnt"))
+    group = Window.partitionBy(*keys)
+    ranked = hist.withColumn("upto", F.sum("cnt").over(
+        group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn("n", F.sum("cnt").over(group))
+    aggs = []
+    for p in percents:
+        target = F.ceil(F.col("n") * int(p) / 100)
+        distance = F.abs(F.col("upto") - target)
+        near = F.min(F.when(distance <= band * F.col("n"), F.struct(distance.alias("distance"), "value")))["value"]
+        beyond = F.min(F.when(F.col("upto") >= target, F.col("value")))
+        aggs.append(F.coalesce(near, beyond).alias(f"perc_{p}th"))
+    return ranked.groupBy(*keys).agg(*aggs)

@@ -168,6 +168,15 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
                     F.date_from_unix_date(-F.col("best.neg")).alias("peak_date")))
 
 
+def stated_requirements(txns: DataFrame) -> DataFrame:
+    """Storage per month that each of the three options needs as stated: txn_month, option_id, data_allocated."""
+    total = F.col("total_positive_data_allocated_per_month")
+    options = [(1, allocation_previous_month(txns), total), (2, allocation_trailing_average(txns), total),
+               (3, allocation_peak(txns), F.col("peak_data_allocated"))]
+    tables = [df.select("txn_month", F.lit(number).alias("option_id"), needed.alias("data_allocated")) for number, df, needed in options]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 def node_at_month_end(dense: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach to each (customer_id, end_of_month) row the node covering that day.
 

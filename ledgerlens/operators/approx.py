@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_start
+from ledgerlens.functions.percentiles import count_percentiles
 from ledgerlens.operators.balances import month_end_balances_dense
 from ledgerlens.operators.nodes import node_tenure, with_region_names
 
@@ -36,13 +37,12 @@ def approx_monthly_active_customers(txns: DataFrame) -> DataFrame:
 
 
 def approx_tenure_percentiles_by_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Approximate 50th, 80th and 95th percentile of node tenure per known region."""
-    tenure = node_tenure(nodes)
-    stats = (tenure.groupBy("region_id")
-             .agg(F.percentile_approx("number_of_days", [0.5, 0.8, 0.95], QUANTILE_ACCURACY).alias("q")))
-    return (regions.select("region_id").join(stats, "region_id", "left")
-            .select("region_id", *[F.col("q").getItem(i).cast("long").alias(n)
-                                   for i, n in enumerate(["perc_50th", "perc_80th", "perc_95th"])]))
+    """50th, 80th and 95th percentile of node tenure per known region, each within 1 % of the wanted rank.
+
+    Tenures are whole days, so counts per distinct tenure stay small however long the history is.
+    """
+    stats = count_percentiles(node_tenure(nodes), ["region_id"], "number_of_days", (50, 80, 95))
+    return regions.select("region_id").join(stats, "region_id", "left")
 
 
 def approx_balance_quantiles(txns: DataFrame, horizon=None) -> DataFrame:

@@ -151,7 +151,8 @@ def month_end_balances_dense(txns: DataFrame, horizon=None) -> DataFrame:
 
 
 def dense_months(txns: DataFrame, horizon=None) -> DataFrame:
-    """``month_end_balances_dense`` plus ``ledger_first_day``, the ledger's first txn_date."""
+    """``month_end_balances_dense`` plus ``ledger_first_day``, the ledger's first txn_date, and
+    ``active``: whether the customer has a ledger row in the month."""
     h = ledger_span(txns, horizon)
     rows = distinct_ledger(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
     flows = (rows.groupBy("customer_id", month_start("txn_date").alias("txn_month"))
@@ -164,11 +165,11 @@ def dense_months(txns: DataFrame, horizon=None) -> DataFrame:
              .withColumn("last_month", F.coalesce(F.add_months("next_month", -1),
                                                   month_start("horizon"))))
     return (spans
-            .select("customer_id", "closing_balance", "ledger_first_day",
+            .select("customer_id", "closing_balance", "ledger_first_day", "txn_month",
                     F.explode(F.sequence("txn_month", "last_month",
                                          F.expr("interval 1 month"))).alias("m"))
             .select("customer_id", F.last_day("m").alias("end_of_month"), "closing_balance",
-                    "ledger_first_day"))
+                    "ledger_first_day", (F.col("m") == F.col("txn_month")).alias("active")))
 
 
 def balance_segments(txns: DataFrame, horizon=None) -> DataFrame:

@@ -1,24 +1,17 @@
-"""Balance trends, storage projections, a learned demand forecast and
-customer segments.
+"""Balance trends, storage projections and a learned demand forecast.
 
 Month index: 0 is the ledger's earliest month, 1 the next, and so on.
 
 ``closing_balance_trend`` and ``projected_allocation_next_month`` are exact
 least-squares fits: integer sums per customer (one partial aggregate each)
 and a single rounding at the final division.
-``forecast_storage_demand`` and ``customer_balance_segments`` train Spark ML
-models; their training sets are distributed aggregates of the ledger (one row
-per region and month, or one row per customer).
+``forecast_storage_demand`` learns how growth fades from a table with one row per
+region and month.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import floor_zero, month_start
@@ -99,93 +92,49 @@ def region_month_demand(txns: DataFrame, nodes: DataFrame, horizon=None) -> Data
             .agg(F.sum(floor_zero("closing_balance")).cast("double").alias("demand")))
 
 
+def _growth_path(history: DataFrame) -> DataFrame:
+    """Each region's ``last_level`` and ``last_growth`` on a logarithmic scale, and the share of ``growth_kept``.
+
+    The share is the median, over all regions and months, of one month's growth to
+    that of the month before, held between 0 and 1: a median, as a single large
+    account that changes its region would decide a mean.
+    """
+    by_month = Window.partitionBy("region_id").orderBy("x")
+    level = F.log1p("demand")
+    steps = (history.withColumn("growth", level - F.lag(level).over(by_month))
+             .withColumn("ratio", F.try_divide("growth", F.lag("growth").over(by_month))))
+    kept = steps.agg(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(F.median("ratio"), F.lit(0.0)))).alias("growth_kept"))
+    last = steps.groupBy("region_id").agg(
+        F.max_by(level, "x").alias("last_level"), F.coalesce(F.max_by("growth", "x"), F.lit(0.0)).alias("last_growth"),
+        F.count("*").alias("trained_months"))
+    return last.crossJoin(F.broadcast(kept))
+
+
+def _predicted(step: Column) -> Column:
+    """Demand ``step`` months ahead, when each month keeps a share of the growth before it."""
+    growth = F.aggregate(F.sequence(F.lit(1), step), F.lit(0.0), lambda acc, i: acc + F.pow("growth_kept", i))
+    return F.expm1(F.col("last_level") + F.col("last_growth") * growth)
+
+
 def forecast_storage_demand(txns: DataFrame, nodes: DataFrame, months_ahead: int = 3,
                             horizon=None) -> DataFrame:
     """Learned forecast of storage demand per region for the months after the horizon.
 
-    A linear model with one intercept and one slope per region (region one-hot
-    plus region x month-index interactions), fitted on region-month totals of
-    floored month-end balances. ``holdout_abs_error`` is the absolute error on
-    each region's last observed month of the same model refitted without that
-    month.
-    """
-    # The training table (one row per region and month) is used by several fits:
-    # materialise it once in the checkpoint folder instead of recomputing the ledger.
-    demand = cut_lineage(region_month_demand(txns, nodes, horizon).withColumn(
-        "region_key", F.coalesce(F.col("region_id").cast("string"), F.lit("none"))))
-    # "skip": a region unseen when the hold-out model was trained gets no hold-out error,
-    # and no always-zero indicator column is added.
-    indexer = StringIndexer(inputCol="region_key", outputCol="region_ix", handleInvalid="skip")
-    onehot = OneHotEncoder(inputCols=["region_ix"], outputCols=["region_vec"], dropLast=False)
-    as_vec = VectorAssembler(inputCols=["x"], outputCol="x_vec")
-    interact = Interaction(inputCols=["region_vec", "x_vec"], outputCol="region_x")
-    features = VectorAssembler(inputCols=["region_vec", "region_x"], outputCol="features")
-    model_spec = LinearRegression(featuresCol="features", labelCol="demand", fitIntercept=False,
-                                  regParam=0.0, solver="normal")
-    pipeline = Pipeline(stages=[indexer, onehot, as_vec, interact, features, model_spec])
-
-    last_x = demand.agg(F.max("x").alias("last_x"))
-    model = pipeline.fit(demand)
-    held = demand.crossJoin(F.broadcast(last_x))
-    holdout_model = pipeline.fit(held.where(F.col("x") < F.col("last_x")).drop("last_x"))
-    holdout = (holdout_model.transform(held.where(F.col("x") == F.col("last_x")).drop("last_x"))
-               .select("region_key", F.abs(F.col("prediction") - F.col("demand")).alias("holdout_abs_error")))
-
-    regions = demand.groupBy("region_id", "region_key").agg(
-        F.count("*").alias("trained_months"), F.max("end_of_month").alias("last_month"))
-    future = (regions.crossJoin(F.broadcast(last_x))
-              .select("region_id", "region_key", "trained_months", "last_month",
-                      F.explode(F.sequence(F.lit(1), F.lit(months_ahead))).alias("step"), "last_x")
-              .withColumn("x", F.col("last_x") + F.col("step"))
-              .withColumn("forecast_month", F.last_day(F.add_months("last_month", F.col("step")))))
-    return (model.transform(future)
-            .join(holdout, "region_key", "left")
-            .select("region_id", "forecast_month",
-                    F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_data_allocated"),
-                    "trained_months", "holdout_abs_error"))
-
-
-def customer_features(txns: DataFrame, horizon=None) -> DataFrame:
-    """One row per customer describing its balance and activity behaviour."""
-    dense = B.month_end_balances_dense(txns, horizon)
-    bal = (dense.groupBy("customer_id")
-           .agg(F.avg("closing_balance").alias("mean_balance"),
-                F.coalesce(F.stddev_pop("closing_balance"), F.lit(0.0)).alias("balance_spread"),
-                F.avg((F.col("closing_balance") < 0).cast("double")).alias("negative_share"),
-                F.count("*").alias("months_held")))
-    act = (B.monthly_net_flow(txns).groupBy("customer_id")
-           .agg(F.count("*").alias("active_months")))
-    rows = (txns.select("customer_id", "id_transaction").dropDuplicates()
-            .groupBy("customer_id").agg(F.count("*").alias("transactions")))
-    return (bal.join(act, "customer_id", "left").join(rows, "customer_id", "left")
-            .select("customer_id", "mean_balance", "balance_spread", "negative_share",
-                    (F.col("active_months") / F.col("months_held")).alias("active_share"),
-                    (F.col("transactions") / F.col("months_held")).alias("transactions_per_month")))
-
-
-SEGMENT_FEATURES = ["mean_balance", "balance_spread", "negative_share", "active_share",
-                    "transactions_per_month"]
-
-
-def customer_balance_segments(txns: DataFrame, k: int = 4, seed: int = 7, horizon=None) -> DataFrame:
-    """K-means segments of customers over standardised balance and activity features.
-
-    Returns each customer's features, its ``segment`` and ``distance`` to the
-    segment centre in standardised units.
+    Growth goes on from each region's last month and fades by a share learned from
+    all regions. ``holdout_abs_error`` is the error on each region's last month of the
+    same model learned without it, ``repeated_abs_error`` that of repeating the
+    month before.
     """
-    # K-means passes over its input many times: train on a materialised copy.
-    feats = cut_lineage(customer_features(txns, horizon))
-    assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
-    centers = model.stages[-1].clusterCenters()
-    spark = txns.sparkSession
-    centre_rows = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centers)],
-                                        "segment int, centre array<double>")
-    scored = model.transform(feats).withColumn("f", vector_to_array("features"))
-    dist = F.sqrt(F.aggregate(F.zip_with("f", "centre", lambda a, b: (a - b) * (a - b)),
-                              F.lit(0.0), lambda acc, v: acc + v))
-    return (scored.join(F.broadcast(centre_rows), "segment")
-            .select("customer_id", F.col("segment").cast("int"), *SEGMENT_FEATURES,
-                    dist.alias("distance")))
+    # One row per region and month, used by several fits.
+    demand = cut_lineage(region_month_demand(txns, nodes, horizon))
+    last = demand.agg(F.max("x").alias("last_x"), F.max("end_of_month").alias("last_month"))
+    dated = demand.crossJoin(F.broadcast(last))
+    held = dated.where("x = last_x").select(F.col("region_id").alias("held_region"), F.col("demand").alias("actual"))
+    errors = (_growth_path(dated.where("x < last_x")).join(held, F.col("region_id").eqNullSafe(F.col("held_region")))
+              .select("held_region", F.abs(_predicted(F.lit(1)) - F.col("actual")).alias("holdout_abs_error"),
+                      F.abs(F.expm1("last_level") - F.col("actual")).alias("repeated_abs_error")))
+    future = _growth_path(demand).crossJoin(F.broadcast(last)).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+    return (future.join(errors, F.col("region_id").eqNullSafe(F.col("held_region")), "left")
+            .select("region_id", F.last_day(F.add_months("last_month", F.col("step"))).alias("forecast_month"),
+                    _predicted(F.col("step")).alias("predicted_data_allocated"), "trained_months",
+                    "holdout_abs_error", "repeated_abs_error"))

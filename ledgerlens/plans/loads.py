@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import allocation, balances, ledger, nodes
+from ledgerlens.operators import allocation, balances, cohorts, experiment, ledger, nodes, reallocation
 from ledgerlens.sources import appends, store
 from ledgerlens.sources import feed as feed_ops
-from ledgerlens.sources.tables import read_feed, read_ledger, read_nodes
+from ledgerlens.sources.tables import read_feed, read_groups, read_ledger, read_nodes
 
 
 def setup_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,31 @@ def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     added = (feed_ops.first_valid_deliveries(read_feed(spark, data_dir))
              .withColumn("id_transaction", F.lit(None).cast("long")))
     return balances.closed_month_restatement(txns, added)
+
+
+def customer_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then write how much storage each customer gets next month under its option, and where."""
+    txns = read_ledger(spark, data_dir)
+    plan = experiment.customer_allocation_plan(
+        ledger_after_load(spark, data_dir), read_groups(spark, data_dir), read_nodes(spark, data_dir), experiment.next_plan_month(txns))
+    return store.write_derived(plan, "customer_allocation_plan")
+
+
+def refresh_storage_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then write the monthly storage of the three options beside the figures without the feed."""
+    now = allocation.stated_requirements(ledger_after_load(spark, data_dir))
+    before = allocation.stated_requirements(read_ledger(spark, data_dir)).withColumnRenamed("data_allocated", "previous_data_allocated")
+    return store.write_derived(now.join(before, ["txn_month", "option_id"], "left"), "storage_requirements")
+
+
+def reallocate_customer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the planned reallocation and write the new node history."""
+    history = read_nodes(spark, data_dir)
+    plan = reallocation.plan_node_reallocation(history, read_ledger(spark, data_dir))
+    return store.write_derived(reallocation.reallocated_nodes(history, plan), "customer_nodes_reallocated")
+
+
+def approx_customers_over_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one summary of active customers per month, and estimate from these how many any span of months has."""
+    summaries = store.write_derived(cohorts.monthly_customer_sketches(read_ledger(spark, data_dir)), "monthly_customer_sketches")
+    return cohorts.customers_over_spans(summaries)

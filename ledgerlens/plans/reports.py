@@ -12,7 +12,9 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import activity, allocation, approx, balances, forecast, growth, ledger, nodes
+from ledgerlens.operators import (
+    activity, allocation, approx, balances, cohorts, experiment, forecast, growth, ledger, nodes, reallocation, segments,
+)
 from ledgerlens.sources.tables import read_groups, read_ledger, read_nodes, read_regions
 
 
@@ -291,7 +293,7 @@ def forecast_storage_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_balance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of customers over standardised balance and activity features."""
-    return forecast.customer_balance_segments(read_ledger(spark, data_dir))
+    return segments.customer_balance_segments(read_ledger(spark, data_dir))
 
 
 def customer_deposit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,3 +304,31 @@ def customer_deposit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and month: deposit rows and purchase-or-withdrawal rows."""
     return activity.customer_monthly_activity(read_ledger(spark, data_dir))
+
+
+# Planning -----------------------------------------------------------------
+
+def node_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves and moved data per month and pair of nodes."""
+    return reallocation.node_transfer_volume(read_nodes(spark, data_dir), read_ledger(spark, data_dir))
+
+
+def plan_node_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every placed customer to another node of its region, with the stored data evenly spread."""
+    return reallocation.plan_node_reallocation(read_nodes(spark, data_dir), read_ledger(spark, data_dir))
+
+
+def experiment_option_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference in mean balance between each pair of options, with a 95 % confidence interval."""
+    return experiment.experiment_option_effect(read_ledger(spark, data_dir), read_groups(spark, data_dir))
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's new customers, and every month since: how many are active, and the storage they need."""
+    return cohorts.customer_retention_by_cohort(read_ledger(spark, data_dir))
+
+
+def customer_balance_segments_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean behaviour and storage of each customer segment."""
+    txns = read_ledger(spark, data_dir)
+    return segments.segment_profile(segments.customer_balance_segments(txns), txns)

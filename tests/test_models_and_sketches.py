@@ -6,7 +6,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import approx, balances, forecast, nodes
+from conftest import data_root
+from ledgerlens.operators import approx, balances, forecast, nodes, segments
 from ledgerlens.sources.tables import read_ledger, read_nodes, read_regions
 
 
@@ -24,16 +25,12 @@ def test_approx_distinct_counts_within_five_percent(spark, odd_dir):
 
 
 def _rank_ok(values, v, q):
-    """v is one of the values and the positions it occupies in sorted order
-    (from 1 + values below it to values at or below it) come within 0.01 * n
-    of ceil(q * n). With tied values this is the only reading that an exact
-    quantile itself always meets."""
-    n = len(values)
-    first = 1 + sum(1 for x in values if x < v)
-    last = sum(1 for x in values if x <= v)
-    target = math.ceil(q * n)
-    slack = 0.01 * n + 1e-9
-    return v in values and first - slack <= target <= last + slack
+    """v is one of the values, and its rank (the count of values at or below it) lies within
+    0.01 * n of ceil(q * n); where ties leave no such value, v is the smallest one beyond."""
+    n, target = len(values), math.ceil(round(q * len(values), 9))
+    ranks = {x: sum(y <= x for y in values) for x in set(values)}
+    fitting = {x for x, rank in ranks.items() if abs(rank - target) <= 0.01 * n + 1e-9}
+    return v in (fitting or {min(x for x, rank in ranks.items() if rank >= target)})
 
 
 def test_approx_quantiles_have_ranks_near_target(spark, odd_dir):
@@ -72,40 +69,43 @@ def test_trend_equals_numpy_least_squares(spark, small_dir):
         assert math.isclose(intercept, a, rel_tol=1e-9, abs_tol=1e-6)
 
 
-def test_segments_assign_each_customer_to_its_nearest_centre(spark, small_dir):
+def test_segments_are_stable_and_assign_each_customer_to_its_nearest_centre(spark, small_dir):
     t = read_ledger(spark, small_dir)
-    seg = forecast.customer_balance_segments(t, k=4, seed=7)
-    rows = seg.collect()
+    found = segments.customer_balance_segments(t)
+    rows = found.collect()
+    again = segments.customer_balance_segments(t.repartition(5, "txn_amount")).collect()
+    assert sorted(rows) == sorted(again)
     assert len(rows) == t.select("customer_id").distinct().count()
-    feats = np.array([[getattr(r, c) for c in forecast.SEGMENT_FEATURES] for r in rows], float)
-    z = (feats - feats.mean(axis=0)) / np.where(feats.std(axis=0, ddof=1) > 0, feats.std(axis=0, ddof=1), 1)
-    labels = np.array([r.segment for r in rows])
-    centres = np.array([z[labels == k].mean(axis=0) for k in sorted(set(labels))])
-    # Every customer is nearer (or as near) to its own segment's centre than to any other.
-    dist = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    own = dist[np.arange(len(rows)), np.searchsorted(sorted(set(labels)), labels)]
-    assert (own <= dist.min(axis=1) + 1e-6).mean() > 0.98
-
-
-def test_demand_forecast_equals_per_region_least_squares(spark, small_dir):
-    t, n = read_ledger(spark, small_dir), read_nodes(spark, small_dir)
-    out = forecast.forecast_storage_demand(t, n, months_ahead=3).collect()
-    series, last_month = {}, None
-    for r in forecast.region_month_demand(t, n).collect():
-        series.setdefault(r.region_id, []).append((r.x, r.demand))
-        last_month = max(last_month or r.end_of_month, r.end_of_month)
-    assert {r.region_id for r in out} == set(series)
-    assert len(out) == 3 * len(series)
-    last_x = max(x for pts in series.values() for x, _ in pts)
-    for r in out:
-        xs, ys = map(np.array, zip(*sorted(series[r.region_id])))
-        slope, intercept = np.polyfit(xs.astype(float), ys, 1)
-        step = (r.forecast_month.year - last_month.year) * 12 + r.forecast_month.month - last_month.month
-        assert math.isclose(r.predicted_data_allocated, max(intercept + slope * (last_x + step), 0.0),
-                            rel_tol=1e-4, abs_tol=1e-3)
-        # Held-out month: refit without the last month, predict it.
-        keep = xs < last_x
-        if keep.sum() >= 2 and (~keep).any():
-            hs, hi = np.polyfit(xs[keep].astype(float), ys[keep], 1)
-            want = abs(hi + hs * last_x - ys[~keep][0])
-            assert math.isclose(r.holdout_abs_error, want, rel_tol=1e-4, abs_tol=1e-3)
+    profile = sorted(segments.segment_profile(found, t).collect())
+    assert sum(r.number_of_customers for r in profile) == len(rows)
+    assert sum(r.data_allocated for r in profile) == balances.current_balances(t).agg(F.sum("data_allocated")).first()[0]
+    means = [r.avg_mean_balance for r in profile]
+    assert means == sorted(means) and len(profile) == 4
+    # Every segment holds a fair share of the customers, and means differ.
+    assert min(r.number_of_customers for r in profile) > 0.05 * len(rows)
+    assert min(b - a for a, b in zip(means, means[1:])) > 100
+    points = {r.customer_id: np.array(r.point, float) for r in segments._standardised(segments.customer_behaviour(t)).collect()}
+    centres = {k: np.mean([points[r.customer_id] for r in rows if r.segment == k], axis=0) for k in {r.segment for r in rows}}
+    for r in rows:
+        distances = {k: np.linalg.norm(points[r.customer_id] - c) for k, c in centres.items()}
+        assert math.isclose(distances[r.segment], r.distance_to_centre, abs_tol=0.05)
+        assert distances[r.segment] <= min(distances.values()) + 0.05
+
+
+def test_demand_forecast_fades_growth_by_the_median_share(spark):
+    levels = {1: [0.0, 1.0, 1.5, 1.75], 2: [3.0, 3.4, 3.6, 3.7], None: [5.0, 9.0, 2.0, 2.5]}
+    rows = [(region, x, math.expm1(level)) for region, values in levels.items() for x, level in enumerate(values)]
+    path = forecast._growth_path(spark.createDataFrame(rows, "region_id long, x int, demand double"))
+    got = {r.region_id: r for r in path.withColumn("next", forecast._predicted(F.lit(2))).collect()}
+    assert {round(r.growth_kept, 9) for r in got.values()} == {0.5}
+    for region, values in levels.items():
+        growth = values[-1] - values[-2]
+        assert math.isclose(got[region].next, math.expm1(values[-1] + growth * 0.75), rel_tol=1e-9)
+
+
+def test_demand_forecast_beats_repeating_the_last_month(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    regions = [r[0] for r in read_regions(spark, data_dir).select("region_id").collect()]
+    out = forecast.forecast_storage_demand(read_ledger(spark, data_dir), read_nodes(spark, data_dir)).where(F.col("region_id").isin(regions))
+    errors = {r.region_id: (r.holdout_abs_error, r.repeated_abs_error) for r in out.collect()}
+    assert len(errors) == 5 and all(learned < repeated for learned, repeated in errors.values())
