@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +22,38 @@ from pyspark.sql import DataFrame
 from ledgerlens.llm.arrays import text_runs
 from ledgerlens.llm.pretokens import distinct_pretokens
 
-#: Encoded pre-tokens that a task remembers between batches.
-REMEMBERED = 1_000_000
+#: Bytes of encoded pre-tokens that a task remembers between batches, and what each one takes besides its ids.
+REMEMBERED_BYTES = 64_000_000
+PIECE_BYTES = 250
 _WORD = 256
 
 
 class RankQueue:
     """Buckets of positions by merge rank; the lowest rank in use comes first."""
 
-    def __init__(self, ranks: int) -> None:
+    def __init__(self, size: int, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Ranks lie below ``size``. The given positions stay in one array, cut where the rank changes."""
         self.buckets: defaultdict[int, list[int]] = defaultdict(list)
-        self.low = [0] * (ranks // _WORD + 1)
+        self.low = [0] * (size // _WORD + 1)
         self.high = 0
+        order = np.argsort(ranks, kind="stable")
+        used, starts = np.unique(ranks[order], return_index=True)
+        self.first = dict(zip(used.tolist(), np.split(positions[order], starts[1:]), strict=True)) if len(used) else {}
+        for rank in self.first:
+            self._mark(rank)
+
+    def _mark(self, rank: int) -> None:
+        self.low[rank // _WORD] |= 1 << rank % _WORD
+        self.high |= 1 << rank // _WORD
 
     def push(self, ranks: list[int], positions: list[int]) -> None:
         for rank, position in zip(ranks, positions, strict=True):
             bucket = self.buckets[rank]
             if not bucket:
-                self.low[rank // _WORD] |= 1 << rank % _WORD
-                self.high |= 1 << rank // _WORD
+                self._mark(rank)
             bucket.append(position)
 
-    def pop(self) -> tuple[int, list[int]] | None:
+    def pop(self) -> tuple[int, np.ndarray] | None:
         if not self.high:
             return None
         word = (self.high & -self.high).bit_length() - 1
@@ -51,7 +62,10 @@ class RankQueue:
         self.low[word] = bits & (bits - 1)
         if not self.low[word]:
             self.high &= self.high - 1
-        return rank, self.buckets.pop(rank)
+        first, later = self.first.pop(rank, None), self.buckets.pop(rank, None)
+        if first is None:
+            return rank, np.array(later)
+        return rank, first if later is None else np.append(first, later)
 
 
 class Vocabulary:
@@ -68,8 +82,8 @@ class Vocabulary:
                 if left is not None and right is not None:
                     merges[left * self.size + right] = rank
         self.pairs = np.array(sorted(merges), np.int64)
-        self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int32)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         # Merging a token may allow a merge of lower rank, which must then come before others of its own rank.
         lowest = np.full(self.size, self.size)
         np.minimum.at(lowest, self.pairs // self.size, self.merged)
@@ -82,28 +96,27 @@ class Vocabulary:
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, or -1; a symbol of -1 ends a pre-token."""
-        wanted = left * self.size + right
+        wanted = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.merged[at], -1)
+        return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.merged[at], np.int32(-1))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Token ids of each pre-token in ``data``."""
         end = len(data)
-        symbol = np.append(self.of_byte[data], -1)
-        after = np.arange(1, end + 2)
+        symbol = np.append(self.of_byte[data], np.int32(-1))
+        after = np.arange(1, end + 2, dtype=np.int32)
         first = offsets[:-1]
         after[offsets[1:] - 1] = end
         after[end] = end
-        before = np.arange(-1, end)
+        before = np.arange(-1, end, dtype=np.int32)
         before[first] = end
         before[end:] = end
-        rank = np.append(self.pair_ranks(symbol[:-1], symbol[after[:-1]]), -1)
-        queue = RankQueue(self.size)
+        rank = np.append(self.pair_ranks(symbol[:-1], symbol[after[:-1]]), np.int32(-1))
         ready = np.flatnonzero(rank >= 0)
-        queue.push(rank[ready].tolist(), ready.tolist())
+        queue = RankQueue(self.size, rank[ready], ready)
         while popped := queue.pop():
             current, positions = popped
-            at = np.unique(np.array(positions))
+            at = np.unique(positions)
             at = at[rank[at] == current]
             if len(at) > 1:
                 if self.one_by_one[current]:
@@ -134,38 +147,43 @@ class Vocabulary:
         return b"".join([self.tokens[i] for i in ids])
 
 
+class Run(NamedTuple):
+    """Encoded rows of a text column: row i holds the pieces that ``place[cuts[i]:cuts[i + 1]]`` names."""
+
+    first_row: int
+    pieces: list[np.ndarray]
+    place: np.ndarray
+    cuts: np.ndarray
+
+
 class Encoder:
     """Encodes text columns; remembers pre-tokens that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.known: dict[int, np.ndarray] = {}
+        self.held = 0
 
-    def rows(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """Token ids of each row of a text column; a null gives none."""
+    def runs(self, column: pa.Array) -> Iterator[Run]:
+        """The token ids of a text column in runs of rows; a null gives none."""
         runs, unknown = [], {}
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        for _, data, offsets in text_runs(column):
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
+        for row, data, offsets in text_runs(column):
             keys, starts, ends, place = distinct_pretokens(data, offsets)
-            keys = keys.tolist()
-            for key, start, end in zip(keys, starts.tolist(), ends.tolist(), strict=True):
+            listed = keys.tolist()
+            for key, start, end in zip(listed, starts.tolist(), ends.tolist(), strict=True):
                 if key not in self.known and key not in unknown:
                     unknown[key] = data[start:end].tobytes()
-            runs.append((data, offsets, keys, ends - starts, place))
+            reached = np.cumsum((ends - starts)[place]) if len(place) else np.zeros(0, np.int64)
+            runs.append((row, keys, place.astype(np.int32), np.searchsorted(reached, offsets, "right")))
         if unknown:
             ends = np.cumsum([0, *map(len, unknown.values())])
             encoded = self.vocabulary.encode(np.frombuffer(b"".join(unknown.values()), np.uint8), ends)
             self.known.update(zip(unknown, encoded, strict=True))
-        for data, offsets, keys, widths, place in runs:
-            pieces = [self.known[k] for k in keys]
-            ends = np.cumsum(widths[place]) if len(place) else np.zeros(0, np.int64)
-            cuts = np.searchsorted(ends, offsets[1:], "right")
-            start = 0
-            for cut in cuts.tolist():
-                mine = place[start:cut].tolist()
-                yield np.concatenate([pieces[i] for i in mine]) if mine else np.zeros(0, np.int64)
-                start = cut
+            self.held += 8 * int(ends[-1]) + PIECE_BYTES * len(unknown)
+        for row, keys, place, cuts in runs:
+            yield Run(row, [self.known[k] for k in keys.tolist()], place, cuts)
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -176,8 +194,18 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     to the text's). A null or empty text has no ids; repeated rows are encoded
     like any others; further columns are ignored.
     """
-    return _encoded(docs, ranks, "doc_id long, ids array<long>, decoded binary", lambda ids, vocabulary: (
-        ids, vocabulary.decode(ids)))
+    def columns(run: Run, vocabulary: Vocabulary) -> list[pa.Array]:
+        widths = np.array([len(p) for p in run.pieces], np.int64)
+        held = widths[run.place]
+        reached = np.append(0, np.cumsum(held))
+        # Where each id of the run stands among the ids of its distinct pieces.
+        source = np.repeat((np.cumsum(widths) - widths)[run.place] - reached[:-1], held) + np.arange(reached[-1])
+        ids = np.concatenate(run.pieces)[source] if run.pieces else source
+        texts = [vocabulary.decode(p.tolist()) for p in run.pieces]
+        return [pa.ListArray.from_arrays(pa.array(reached[run.cuts], pa.int32()), pa.array(ids.astype(np.int64))),
+                pa.array([b"".join(x) for x in _row_pieces(run, texts)], pa.binary())]
+
+    return _encoded(docs, ranks, "doc_id long, ids array<long>, decoded binary", columns)
 
 
 def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -185,16 +213,27 @@ def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     ``ids_sha256`` is taken of the decimal ids joined by single spaces.
     """
-    def digests(ids: list[int], vocabulary: Vocabulary) -> tuple[int, str, str]:
-        decimals = vocabulary.decimals
-        joined = " ".join([decimals[i] for i in ids])
-        return len(ids), hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(vocabulary.decode(ids)).hexdigest()
+    def columns(run: Run, vocabulary: Vocabulary) -> list[pa.Array]:
+        widths = np.array([len(p) for p in run.pieces], np.int64)
+        counts = np.append(0, np.cumsum(widths[run.place]))[run.cuts]
+        ids = [p.tolist() for p in run.pieces]
+        decimals = [" ".join([vocabulary.decimals[i] for i in x]) for x in ids]
+        texts = [vocabulary.decode(x) for x in ids]
+        return [pa.array(np.diff(counts)),
+                pa.array([hashlib.sha256(" ".join(x).encode()).hexdigest() for x in _row_pieces(run, decimals)], pa.string()),
+                pa.array([hashlib.sha256(b"".join(x)).hexdigest() for x in _row_pieces(run, texts)], pa.string())]
+
+    return _encoded(docs, ranks, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", columns)
+
 
-    return _encoded(docs, ranks, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+def _row_pieces(run: Run, values: list) -> Iterator[list]:
+    """For each row, the values of its pieces in order."""
+    for start, end in zip(run.cuts[:-1].tolist(), run.cuts[1:].tolist(), strict=True):
+        yield [values[i] for i in run.place[start:end].tolist()]
 
 
-def _encoded(docs: DataFrame, ranks: dict[bytes, int], schema: str, result) -> DataFrame:
-    """Apply ``result`` to the ids of each text; the vocabulary travels as a broadcast of fixed size."""
+def _encoded(docs: DataFrame, ranks: dict[bytes, int], schema: str, columns: Callable[[Run, Vocabulary], list[pa.Array]]) -> DataFrame:
+    """Apply ``columns`` to each run of encoded texts; the vocabulary travels as a broadcast of fixed size."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -202,8 +241,8 @@ def _encoded(docs: DataFrame, ranks: dict[bytes, int], schema: str, result) -> D
         vocabulary = shared.value
         encoder = Encoder(vocabulary)
         for part in parts:
-            rows = [result(ids.tolist(), vocabulary) for ids in encoder.rows(part.column(1))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x) for x in zip(*rows, strict=True))], names)
+            for run in encoder.runs(part.column(1)):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).slice(run.first_row, len(run.cuts) - 1), *columns(run, vocabulary)], names)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(batches, schema)
