@@ -21,10 +21,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surface statistics and the likelihood-ratio verdict of every document; texts labelled good are the trusted part."""
-    docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text").join(good, "doc_id")
-    return quality.score_quality(docs, quality.log_ratios(trusted, docs))
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    judged = quality.judge_quality(_table(spark, data_dir, "documents"), quality.pick_trusted(good))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_every_operator_accepts_an_empty_table(docs, spark):
     html = spark.createDataFrame([], "page_id long, url string, html string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for result in (
-        quality.score_quality(none, quality.log_ratios(none, none)), substrings.remove_repeated_passages(none),
+        quality.judge_quality(none, quality.pick_trusted(none)), substrings.remove_repeated_passages(none),
         sharding.shard_rows(none, 8), mixing.draw_documents(none), mixing.mix_sources(none), bpe.encode_documents(none, ranks),
         similar_texts.group_similar(none), token_counts.count_tokens(none, token_counts.rank_scores(ranks)),
         toxicity.score_toxicity(none, toxicity.fit(none, labels)), embeddings.link_embeddings(vectors), pages.extract_main_text(html),
@@ -58,16 +58,38 @@ def test_every_operator_accepts_an_empty_table(docs, spark):
 
 
 def test_quality_statistics_match_a_plain_count(docs):
-    rows = {r.doc_id: r for r in quality.score_quality(docs, quality.log_ratios(docs, docs)).collect()}
+    rows = {r.doc_id: r for r in quality.judge_quality(docs, quality.pick_trusted(docs.limit(0))).collect()}
     for doc in docs.collect():
         w, row = words(doc.text), rows[doc.doc_id]
         windows = Counter(zip(w, w[1:], w[2:]))
         covered = {i + k for i in range(len(w) - 2) if windows[tuple(w[i : i + 3])] > 1 for k in range(3)}
         lines = [x for x in (doc.text or "").split("\n") if words(x)]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(w), sum(map(len, w)), len(covered))
+        assert row.n_symbols == len(re.findall("[#*$%&|<>]", doc.text or ""))
         assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.base_failed == (len(w) < 50 or 2 * len(covered) > len(w))
-        assert row.kept == (not row.base_failed)  # the corpus is its own target, so no score is low
+        assert row.kept == (not row.base_failed) and abs(row.score) < 1e-9  # nothing is trusted, so no score differs
+
+
+def test_quality_scores_equal_plain_log_ratios(spark):
+    """Made-up texts: good ones use one half of the words, bad ones the other."""
+    rows = [(i, " ".join(RNG.choice(VOCABULARY[:200] if i % 3 else VOCABULARY[200:], 60))) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = docs.where("doc_id % 3 <> 0 and doc_id < 60")
+    judged = {r.doc_id: r for r in quality.judge_quality(docs, quality.pick_trusted(good)).collect()}
+    hashed = docs.select("doc_id", quality.fold().alias("fold"), quality.ngrams(F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).alias("grams"))
+    grams = {r.doc_id: (r.fold, Counter(g & quality.BUCKETS - 1 for g in r.grams)) for r in hashed.collect()}
+    trusted = {i for i in grams if i % 3 and i < 60}
+    whole = sum((g for _, g in grams.values()), Counter())
+    for doc, (fold, own) in grams.items():
+        other = sum((g for i, (f, g) in grams.items() if i in trusted and f != fold), Counter())
+        score = 0.0
+        for bucket, n in own.items():
+            share = (whole[bucket] + 1) / (whole.total() + quality.BUCKETS)
+            score += n * np.log((other[bucket] + quality.PRIOR_NGRAMS * share) / (other.total() + quality.PRIOR_NGRAMS) / share)
+        assert judged[doc].score == pytest.approx(score / own.total(), abs=1e-6)
+    assert not any(judged[i].kept for i in range(0, 90, 3))
+    assert sum(judged[i].kept for i in range(60, 90) if i % 3) >= 18
 
 
 def test_shards_are_even_gapless_and_do_not_depend_on_partitions(docs):
