@@ -18,6 +18,7 @@ for every few shingles; the boundary is where the former stops being cheaper.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -33,6 +34,9 @@ from ledgerlens.session import cut_lineage
 
 #: Sets per key that all others are compared with before those left over are compared with each other.
 LEADERS = 8
+#: Sets that a task compares with each other at once, and the most blocks of a key.
+BLOCK_ROWS = 2_000
+BLOCKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -161,13 +165,68 @@ def _indexed(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 ["doc_id", "n_shingles", "set_id", "empty", "keys"])
 
 
+def parity_sketches(row: np.ndarray, shingle: np.ndarray, rows: int) -> list[bytes]:
+    """For each set a row of bits, 8 to 16 per shingle; each shingle flips one.
+
+    Bits that differ between two sketches never outnumber the shingles in which the
+    sets differ. The two halves of a sketch, combined by exclusive or, are the sketch of half the size.
+    """
+    sizes = np.bincount(row, minlength=rows)
+    bits = 1 << np.ceil(np.log2(np.maximum(8 * sizes, 64))).astype(np.int64)
+    starts = np.append(0, np.cumsum(bits))
+    at = starts[row] + (mixed(shingle) % bits[row].astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8), bitorder="little")
+    return [packed[a:b].tobytes() for a, b in zip((starts[:-1] // 8).tolist(), (starts[1:] // 8).tolist(), strict=True)]
+
+
 def _sets(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for base, data, offsets in text_runs(part.column(1)):
             row, shingle = shingle_sets(data, offsets, rule.shingle_words)
             cuts = np.searchsorted(row, np.arange(len(offsets)))
             held = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingle.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column(0).slice(base, len(offsets) - 1), held], ["set_id", "shingles"])
+            sketches = pa.array(parity_sketches(row, shingle, len(offsets) - 1), pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0).slice(base, len(offsets) - 1), held, sketches], ["set_id", "shingles", "sketch"])
+
+
+def _close_pairs(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets in one cell of one key that their sketches don't tell apart. Rows come sorted by key and cell."""
+    names = ["x_id", "x_n", "x_empty", "y_id", "y_n", "y_empty"]
+    rest = None
+    for part in itertools.chain(parts, [None]):
+        if part is not None:
+            table = pa.Table.from_batches([part])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+        if rest is None or not rest.num_rows:
+            continue
+        key, cell, block, set_id, n, empty, component = (rest.column(i).to_numpy() for i in range(7))
+        cuts = np.flatnonzero((key[1:] != key[:-1]) | (cell[1:] != cell[:-1])) + 1
+        cuts = np.append(cuts, len(key)) if part is None else cuts
+        found, start = [], 0
+        for end in cuts.tolist():
+            bits = _folded(rest.column(7).slice(start, end - start).to_pylist())
+            for i in range(start, end - 1):
+                j = np.arange(i + 1, end)
+                differ = np.bitwise_count(bits[i - start] ^ bits[i + 1 - start :]).sum(axis=1, dtype=np.int64)
+                # A cell of two blocks compares one with the other only.
+                near = (differ <= rule.most_differences(n[i], n[j])) & (component[i] != component[j])
+                near &= (block[i] != block[j]) | (cell[i] == block[i] * (BLOCKS + 1))
+                found += [(i, k) for k in j[near].tolist()]
+            start = end
+        if found:
+            pair = np.array(found)
+            low = np.where(set_id[pair[:, 0]] < set_id[pair[:, 1]], 0, 1)
+            at = np.arange(len(pair))
+            x, y = pair[at, low], pair[at, 1 - low]
+            yield pa.RecordBatch.from_arrays([pa.array(c[side]) for side in (x, y) for c in (set_id, n, empty)], names)
+        rest = rest.slice(start)
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of words, each folded to the size of the shortest."""
+    width = min(map(len, sketches)) // 8
+    words = [np.frombuffer(s, np.uint64) for s in sketches]
+    return np.stack([w if len(w) == width else np.bitwise_xor.reduce(w.reshape(-1, width)) for w in words])
 
 
 def least_shared_keys(small: Column, large: Column, empty: Column, rule: Rule) -> Column:
@@ -196,6 +255,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _unlinked_pairs(placed: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs ``x``, ``y`` of sets under one key and in different parts whose sketches allow them to be similar.
+
+    Edited copies of one text share keys by the thousand without being similar to
+    each other, so their pairs are told apart by sketches inside the tasks. A key
+    with more than ``BLOCK_ROWS`` sets is divided into blocks, and each cell of a
+    task's work compares two of them.
+    """
+    blocks = F.least(F.lit(BLOCKS), F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK_ROWS)).cast("int")
+    split = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("item.set_id"), F.col("blocks")).cast("long"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (
+        F.least(b, F.col("block")) * BLOCKS + F.greatest(b, F.col("block"))))
+    cells = split.select("key", F.explode(others).alias("cell"), "block", "item.*", "part")
+    rows = cells.join(sets.select("set_id", "sketch"), "set_id").select("key", "cell", "block", "set_id", "n", "empty", "part", "sketch")
+    pairs = rows.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(
+        partial(_close_pairs, rule), "x_id long, x_n long, x_empty long, y_id long, y_n long, y_empty long")
+    return pairs.select(*[
+        F.struct(F.col(f"{side}_id").alias("set_id"), F.col(f"{side}_n").alias("n"), F.col(f"{side}_empty").alias("empty")).alias(side)
+        for side in "xy"])
+
+
 def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
     """Groups of documents linked by near-equal sets of shingles of ``shingle_words`` words.
 
@@ -228,7 +308,7 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
     needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
     sets = cut_lineage(
         texts.join(needed, "doc_id").select("set_id", "text")
-        .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>").dropDuplicates(["set_id"]))
+        .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>, sketch binary").dropDuplicates(["set_id"]))
 
     # First every set is compared with a few leaders of its keys: one orders all sets alike, so a
     # group of copies has the same leaders under all its keys, and hangs together through them.
@@ -243,12 +323,7 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
         .select("key", "item", F.coalesce("component", "item.set_id").alias("part"))
         .withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low <> high")
     )
-    x = placed.select("key", F.col("item").alias("x"), F.col("part").alias("x_part"))
-    y = placed.select("key", F.col("item").alias("y"), F.col("part").alias("y_part"))
-    rest = x.join(y, "key").where(
-        (F.col("x_part") != F.col("y_part")) & (F.col("x.set_id") < F.col("y.set_id"))
-        & (100 * F.least("x.n", "y.n") >= rule.percent * F.greatest("x.n", "y.n")))
-    groups = connected_components(near.union(_similar(rest.select("x", "y"), sets, rule)))
+    groups = connected_components(near.union(_similar(_unlinked_pairs(placed, sets, rule), sets, rule)))
 
     member = named.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("part"))

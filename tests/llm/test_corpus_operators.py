@@ -158,6 +158,23 @@ def test_similar_documents_match_all_pairs(spark, shingle_words, percent):
             for i in RNG.integers(0, len(copy), changed):
                 copy[i] = "changed"
             texts += [" ".join(copy), " ".join(copy[: -changed or None]).upper()]
+    check_similar(spark, texts, shingle_words, percent)
+
+
+def test_edited_copies_of_one_text_match_all_pairs_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "LEADERS", 1)
+    monkeypatch.setattr(similar_texts, "BLOCK_ROWS", 7)
+    base, texts = words(prose(300)), []
+    for _ in range(60):  # copies near the first text that are often not similar to each other
+        copy = list(base)
+        for i in RNG.integers(0, 300, int(RNG.integers(0, 12))):
+            copy[i] = str(RNG.choice(VOCABULARY))
+        texts.append(" ".join(copy))
+    check_similar(spark, texts, 4, 85)
+
+
+def check_similar(spark, texts, shingle_words, percent):
+    """Compare with groups from all pairs of texts."""
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = []
     for text in texts:
