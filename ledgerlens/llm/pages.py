@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.dom import align, parse, skeleton, text_blocks
+from ledgerlens.llm.dom import Node, Wrapper, align, main_blocks, parse, shape, skeleton, text_blocks
 from ledgerlens.session import cut_lineage
 
 #: A text is template if more than this share of a host's different pages have it in the same place.
@@ -31,13 +32,19 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - 2**63
 
 
-def _placed_blocks(page: str | None, wrapper: str | None) -> list[tuple[object, int]]:
-    """Text blocks of a page with the wrapper's place for each, or -1."""
+@lru_cache(maxsize=64)
+def _loaded(wrapper: str) -> Wrapper:
+    return Wrapper(*json.loads(wrapper))
+
+
+def _placed_blocks(page: str | None, wrapper: str | None) -> tuple[Node, dict[int, int]]:
+    """A page's tree, and the wrapper's place for each matched text block by its identity."""
     tree = parse(page or "")
     slots: dict[int, int] = {}
     if wrapper:
-        align(tree, json.loads(wrapper), slots)
-    return [(block, slots.get(id(block), -1)) for block in text_blocks(tree)]
+        shape(tree)
+        align(tree, _loaded(wrapper), slots)
+    return tree, slots
 
 
 def _wrappers(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +58,10 @@ def _places(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         rows = []
         for site, page, wrapper in zip(*(column.to_pylist() for column in part.columns), strict=True):
-            blocks = _placed_blocks(page, wrapper)
-            content = _hash("\n".join(block.text for block, _ in blocks))
-            rows += {(site, content, place, _hash(block.text)) for block, place in blocks if place >= 0}
+            tree, slots = _placed_blocks(page, wrapper)
+            blocks = text_blocks(tree)
+            content = _hash("\n".join(block.text for block in blocks))
+            rows += {(site, content, slots[id(block)], _hash(block.text)) for block in blocks if id(block) in slots}
             rows.append((site, content, -1, 0))
         columns = zip(*rows, strict=True) if rows else ([],) * 4
         kinds = (pa.string(), pa.int64(), pa.int32(), pa.int64())
@@ -65,11 +73,10 @@ def _texts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for page, wrapper, template in zip(*(column.to_pylist() for column in part.columns[2:]), strict=True):
             known = {(x["place"], x["text"]) for x in template or ()}
-            blocks = _placed_blocks(page, wrapper)
-            mains = any(block.main for block, _ in blocks)
+            tree, slots = _placed_blocks(page, wrapper)
             out.append("\n\n".join(
-                block.text for block, place in blocks
-                if not block.aside and (block.main or not mains) and (place, _hash(block.text)) not in known))
+                block.text for block in main_blocks(tree)
+                if id(block) not in slots or (slots[id(block)], _hash(block.text)) not in known))
         yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(out, pa.string())], ["page_id", "url", "text"])
 
 

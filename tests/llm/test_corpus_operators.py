@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import (
-    bpe, embeddings, mixing, pages, quality, sharding, similar_texts, substrings, token_counts, toxicity,
+    bpe, dom, embeddings, mixing, pages, quality, sharding, similar_texts, substrings, token_counts, toxicity,
 )
 from ledgerlens.llm.pretokens import rank_file
 
@@ -257,3 +257,15 @@ def test_main_text_leaves_out_template_and_asides(spark):
     assert [out[i].text for i in range(6)] == [f"Title {i}\n\nFirst & bold {i}\n\nSecond line {i}" for i in range(6)]
     assert [out[i].text for i in (10, 11, 12, 13)] == ["Alone", "", "", ""]
     assert out[0].n_chars == len(out[0].text)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>t</title><body><p>one</p>", "one"),  # the head has no end tag
+    ("<body class='has-sidebar'><article><p>a</p><h2 id='related-work'>Related</h2><section id='related-work'><p>b</p></section></article>",
+     "a\n\nRelated\n\nb"),
+    ("<div class='with-sidebar'><article><p>a</p><div class='share'>x</div></article><section class='comments'><article>c</article></section></div>", "a"),
+    ("<div class='page has-sidebar'><p>long long text</p><div class='sidebar'>s</div></div>", "long long text"),
+    ("<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after", "deep\n\nafter"),
+])
+def test_main_text_survives_unusual_markup(page, text):
+    assert "\n\n".join(block.text for block in dom.main_blocks(dom.parse(page))) == text
