@@ -33,7 +33,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.session import cut_lineage
 
 #: Sets per key that all others are compared with before those left over are compared with each other.
-LEADERS = 8
+LEADERS = 3
 #: Sets that a task compares with each other at once, and the most blocks of a key.
 BLOCK_ROWS = 2_000
 BLOCKS = 1_000_000
