@@ -53,7 +53,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nearly all their word shingles."""
-    return similar_texts.group_similar(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    groups = similar_texts.group_similar(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

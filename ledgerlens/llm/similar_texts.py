@@ -161,8 +161,9 @@ def _indexed(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             cuts = np.searchsorted(owner[order], np.arange(size + 1))
             keys = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(key[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).slice(base, size), pa.array(sizes), pa.array(np.where(sizes > 0, sets, 0)), pa.array(empty), keys],
-                ["doc_id", "n_shingles", "set_id", "empty", "keys"])
+                [part.column(0).slice(base, size), part.column(2).slice(base, size), pa.array(sizes), pa.array(np.where(sizes > 0, sets, 0)),
+                 pa.array(empty), keys],
+                ["doc_id", "text_id", "n_shingles", "set_id", "empty", "keys"])
 
 
 def parity_sketches(row: np.ndarray, shingle: np.ndarray, rows: int) -> list[bytes]:
@@ -281,14 +282,17 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
 
     Sets are linked if they share at least ``percent`` (50 to 99) percent of their union.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` reachable by links. Texts without a word are linked with nothing,
-    not even each other; texts with equal sets are always linked. Rows that
-    repeat an id come back repeated; a null id stays null. Further columns are ignored.
+    Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` reachable by links (null if none of
+    the group has one), ``text_id``, a hash of the text, and ``group_id``, which
+    tells groups apart even without ids. Texts without a word are linked with
+    nothing, not even each other, and have no ``group_id``; texts with equal sets
+    are always linked. Rows that repeat an id, or have none, are judged by their
+    own texts. Further columns are ignored.
     """
     rule = Rule(shingle_words, percent)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    indexed = texts.mapInArrow(partial(_indexed, rule), "doc_id long, n_shingles long, set_id long, empty long, keys array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
+    indexed = texts.mapInArrow(partial(_indexed, rule), "doc_id long, text_id long, n_shingles long, set_id long, empty long, keys array<long>")
     by_key = Window.partitionBy("key")
     item = F.struct("set_id", F.col("n_shingles").alias("n"), "empty")
     # Only keys that different sets share are followed up, and only sets with as many of them as a similar one implies.
@@ -303,11 +307,11 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
         F.col("keys") >= F.when(n <= rule.small, 1).otherwise(least_shared_keys(F.floor(n * 100 / rule.percent), n, F.col("item.empty"), rule))).select("item")
     shared = cut_lineage(shared.join(partnered, "item"))
 
-    heads = cut_lineage(indexed.select("doc_id", "n_shingles", "set_id"))
-    named = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", F.col("first_doc").alias("doc_id"))
+    heads = cut_lineage(indexed.select("doc_id", "text_id", "n_shingles", "set_id"))
+    named = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min(_ids_first()).alias("first"))
+    needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", "first.doc_id", "first.text_id")
     sets = cut_lineage(
-        texts.join(needed, "doc_id").select("set_id", "text")
+        texts.join(needed, texts["doc_id"].eqNullSafe(needed["doc_id"]) & (texts["text_id"] == needed["text_id"])).select("set_id", "text")
         .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>, sketch binary").dropDuplicates(["set_id"]))
 
     # First every set is compared with a few leaders of its keys: one orders all sets alike, so a
@@ -326,8 +330,31 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
     groups = connected_components(near.union(_similar(_unlinked_pairs(placed, sets, rule), sets, rule)))
 
     member = named.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "first_doc", F.coalesce("component", "set_id").alias("part"))
-    smallest = member.groupBy("part").agg(F.min("first_doc").alias("smallest"))
-    ids = member.join(smallest, "part").select("set_id", "smallest")
+        "set_id", "first.doc_id", F.coalesce("component", "set_id").alias("part"))
+    smallest = member.groupBy("part").agg(F.min("doc_id").alias("smallest"))
+    ids = member.join(smallest, "part").select("set_id", "smallest", "part")
     return heads.join(ids, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_id", F.when(F.col("n_shingles") > 0, F.col("part")).alias("group_id"))
+
+
+def _ids_first() -> Column:
+    """Order of documents by id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs``, that with the smallest ``doc_id``, of every group that ``group_similar`` finds.
+
+    Rows without an id stay only where no other of their group has one, and one
+    of rows that repeat both id and text stays. Texts without a word all stay.
+    """
+    copies = group_similar(docs, shingle_words, percent).where("group_id IS NOT NULL").groupBy("group_id", "doc_id", "text_id").agg(
+        F.count("*").alias("copies"))
+    first = copies.groupBy("group_id").agg(F.min(_ids_first()).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    judged = cut_lineage(copies.join(first, "group_id").select(
+        F.col("doc_id").alias("id"), "text_id", stays.alias("stays"), "copies").where("NOT stays OR copies > 1"))
+    same = docs["doc_id"].eqNullSafe(judged["id"]) & (F.xxhash64(docs["text"]) == judged["text_id"])
+    repeated = docs.join(judged.where("stays"), same, "left_semi")
+    return docs.join(judged, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
