@@ -196,6 +196,17 @@ def test_corpus_keeps_one_of_texts_that_differ_in_a_few_words(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()) == [1, 3]
 
 
+def test_corpus_keeps_one_of_repeated_and_unnamed_rows(spark):
+    """Made-up texts; the column ``id`` must not get in the way."""
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (None, a), (2, b), (None, c), (None, c), (None, c + " more"), (3, d), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    unnamed = [text for doc_id, text in kept if doc_id is None and text]
+    assert len(unnamed) == 1 and unnamed[0] in (c, c + " more")
+    assert Counter(k for k in kept if k[1] not in unnamed) == Counter([(1, a), (1, b), (3, d), (4, ""), (4, ""), (None, None)])
+
+
 def test_repeated_passage_stays_only_where_it_comes_first(spark):
     passage, texts = prose(64), [prose(80) for _ in range(6)]
     held = [f"{t}\n{passage}\n{prose(40)}" if i % 2 else t for i, t in enumerate(texts)] + [None, "", "Short. Short."]
