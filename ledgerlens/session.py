@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -62,6 +64,17 @@ def fresh_table_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and return it.
+
+    The shuffle files that this took are removed afterwards, so a job of many
+    steps needs disk for its largest step only.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        # The setting holds for plans made under it; this one shares no shuffle with ``df``.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
