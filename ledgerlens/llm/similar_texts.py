@@ -163,17 +163,17 @@ def _indexed(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).slice(base, size), part.column(2).slice(base, size), pa.array(sizes), pa.array(np.where(sizes > 0, sets, 0)),
                  pa.array(empty), keys],
-                ["doc_id", "text_id", "n_shingles", "set_id", "empty", "keys"])
+                ["doc_id", "row_id", "n_shingles", "set_id", "empty", "keys"])
 
 
 def parity_sketches(row: np.ndarray, shingle: np.ndarray, rows: int) -> list[bytes]:
-    """For each set a row of bits, 8 to 16 per shingle; each shingle flips one.
+    """For each set a row of bits, 4 to 8 per shingle; each shingle flips one.
 
     Bits that differ between two sketches never outnumber the shingles in which the
     sets differ. The two halves of a sketch, combined by exclusive or, are the sketch of half the size.
     """
     sizes = np.bincount(row, minlength=rows)
-    bits = 1 << np.ceil(np.log2(np.maximum(8 * sizes, 64))).astype(np.int64)
+    bits = 1 << np.ceil(np.log2(np.maximum(4 * sizes, 64))).astype(np.int64)
     starts = np.append(0, np.cumsum(bits))
     at = starts[row] + (mixed(shingle) % bits[row].astype(np.uint64)).astype(np.int64)
     packed = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8), bitorder="little")
@@ -284,15 +284,15 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id``, the smallest ``doc_id`` reachable by links (null if none of
-    the group has one), ``text_id``, a hash of the text, and ``group_id``, which
+    the group has one), ``row_id``, a hash of id and text, and ``group_id``, which
     tells groups apart even without ids. Texts without a word are linked with
     nothing, not even each other, and have no ``group_id``; texts with equal sets
     are always linked. Rows that repeat an id, or have none, are judged by their
     own texts. Further columns are ignored.
     """
     rule = Rule(shingle_words, percent)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
-    indexed = texts.mapInArrow(partial(_indexed, rule), "doc_id long, text_id long, n_shingles long, set_id long, empty long, keys array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_id(docs).alias("row_id"))
+    indexed = texts.mapInArrow(partial(_indexed, rule), "doc_id long, row_id long, n_shingles long, set_id long, empty long, keys array<long>")
     by_key = Window.partitionBy("key")
     item = F.struct("set_id", F.col("n_shingles").alias("n"), "empty")
     # Only keys that different sets share are followed up, and only sets with as many of them as a similar one implies.
@@ -307,12 +307,12 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
         F.col("keys") >= F.when(n <= rule.small, 1).otherwise(least_shared_keys(F.floor(n * 100 / rule.percent), n, F.col("item.empty"), rule))).select("item")
     shared = cut_lineage(shared.join(partnered, "item"))
 
-    heads = cut_lineage(indexed.select("doc_id", "text_id", "n_shingles", "set_id"))
+    heads = cut_lineage(indexed.select("doc_id", "row_id", "n_shingles", "set_id"))
     named = heads.where("n_shingles > 0").groupBy("set_id").agg(F.min(_ids_first()).alias("first"))
-    needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", "first.doc_id", "first.text_id")
+    needed = partnered.select("item.set_id").join(named, "set_id").select("set_id", "first.row_id")
     sets = cut_lineage(
-        texts.join(needed, texts["doc_id"].eqNullSafe(needed["doc_id"]) & (texts["text_id"] == needed["text_id"])).select("set_id", "text")
-        .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>, sketch binary").dropDuplicates(["set_id"]))
+        texts.join(needed, "row_id").dropDuplicates(["row_id"]).select("set_id", "text")
+        .mapInArrow(partial(_sets, rule), "set_id long, shingles array<long>, sketch binary"))
 
     # First every set is compared with a few leaders of its keys: one orders all sets alike, so a
     # group of copies has the same leaders under all its keys, and hangs together through them.
@@ -335,12 +335,17 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
     ids = member.join(smallest, "part").select("set_id", "smallest", "part")
     return heads.join(ids, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
-        "text_id", F.when(F.col("n_shingles") > 0, F.col("part")).alias("group_id"))
+        "row_id", F.when(F.col("n_shingles") > 0, F.col("part")).alias("group_id"))
+
+
+def _row_id(docs: DataFrame) -> Column:
+    """Key of a row; rows that repeat both id and text share it."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
 
 def _ids_first() -> Column:
     """Order of documents by id, those without one last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -349,12 +354,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     Rows without an id stay only where no other of their group has one, and one
     of rows that repeat both id and text stays. Texts without a word all stay.
     """
-    copies = group_similar(docs, shingle_words, percent).where("group_id IS NOT NULL").groupBy("group_id", "doc_id", "text_id").agg(
+    rows = group_similar(docs, shingle_words, percent).where("group_id IS NOT NULL").groupBy("group_id", "doc_id", "row_id").agg(
         F.count("*").alias("copies"))
-    first = copies.groupBy("group_id").agg(F.min(_ids_first()).alias("first"))
-    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
-    judged = cut_lineage(copies.join(first, "group_id").select(
-        F.col("doc_id").alias("id"), "text_id", stays.alias("stays"), "copies").where("NOT stays OR copies > 1"))
-    same = docs["doc_id"].eqNullSafe(judged["id"]) & (F.xxhash64(docs["text"]) == judged["text_id"])
-    repeated = docs.join(judged.where("stays"), same, "left_semi")
-    return docs.join(judged, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    first = rows.groupBy("group_id").agg(F.min(_ids_first())["row_id"].alias("first"))
+    judged = cut_lineage(rows.join(first, "group_id").select(
+        F.col("row_id").alias("judged_id"), (F.col("row_id") == F.col("first")).alias("stays"), "copies").where("NOT stays OR copies > 1"))
+    same = _row_id(docs) == judged["judged_id"]
+    kept = docs.join(judged, same, "left_anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():  # saves a second pass over the texts
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
