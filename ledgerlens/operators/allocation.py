@@ -109,11 +109,22 @@ def allocation_trailing_average(txns: DataFrame, days: int = 30, horizon=None) -
     """Option 2 as stated: each month gets every customer's mean end-of-day balance
     over the ``days`` days before the month's first day.
 
-    Days before a customer's first transaction count as 0. Computed from
-    balance segments: each segment contributes balance x overlap days to the
-    windows it meets, so no per-day rows are materialised.
+    Days before a customer's first transaction count as 0.
     """
-    seg = B.balance_segments(txns, horizon).withColumn("first_month", month_start("ledger_first_day"))
+    # A customer whose first transaction is before the month's first day is in
+    # the month even when its window holds only zero days (all before its first
+    # row); such a customer contributes 0 and needs no row here.
+    return _two_totals(balances_before_months(B.balance_segments(txns, horizon), days), "txn_month", "mean_balance")
+
+
+def balances_before_months(segments: DataFrame, days: int = 30) -> DataFrame:
+    """Each customer's balance just before every month that follows its first: customer_id, txn_month,
+    ``month_end_balance`` of the previous month and ``mean_balance`` of the ``days`` days before the month.
+
+    Computed from ``balance_segments``: each segment contributes balance x
+    overlap days to the windows it meets, so no per-day rows are materialised.
+    """
+    seg = segments.withColumn("first_month", month_start("ledger_first_day"))
     # Month m's window is [m - days, m - 1]; a segment [a, b] meets the windows of
     # months whose first day lies in [a + 1, b + days].
     lo = month_start(F.date_add("from_date", 1))
@@ -129,14 +140,12 @@ def allocation_trailing_average(txns: DataFrame, days: int = 30, horizon=None) -
     win_end = F.date_sub("txn_month", 1)
     overlap = F.datediff(F.least("to_date", win_end), F.greatest("from_date", win_start)) + 1
     contrib = pieces.select("customer_id", "txn_month",
-                            (F.col("balance") * F.greatest(overlap, F.lit(0))).alias("weighted"))
-    per_customer = (contrib.groupBy("customer_id", "txn_month")
-                    .agg(F.sum("weighted").alias("weighted"))
-                    .withColumn("mean_balance", trunc_div("weighted", F.lit(days))))
-    # A customer whose first transaction is before the month's first day is in
-    # the month even when its window holds only zero days (all before its first
-    # row); such a customer contributes 0 and needs no row here.
-    return _two_totals(per_customer, "txn_month", "mean_balance")
+                            (F.col("balance") * F.greatest(overlap, F.lit(0))).alias("weighted"),
+                            F.when(win_end.between(F.col("from_date"), F.col("to_date")), F.col("balance")).alias("last"))
+    return (contrib.groupBy("customer_id", "txn_month")
+            .agg(F.sum("weighted").alias("weighted"), F.max("last").alias("month_end_balance"))
+            .select("customer_id", "txn_month", "month_end_balance",
+                    trunc_div("weighted", F.lit(days)).alias("mean_balance")))
 
 
 def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import allocation, balances, cohorts, experiment, ledger, nodes, reallocation
+from ledgerlens.operators import allocation, balances, cohorts, experiment, ledger, limits, nodes, reallocation
 from ledgerlens.sources import appends, store
 from ledgerlens.sources import feed as feed_ops
 from ledgerlens.sources.tables import read_feed, read_groups, read_ledger, read_nodes
@@ -91,6 +91,12 @@ def refresh_storage_requirements(spark: SparkSession, data_dir: str) -> DataFram
     return store.write_derived(now.join(before, ["txn_month", "option_id"], "left"), "storage_requirements")
 
 
+def storage_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the periods of equal storage limit of every experiment customer, for the storage platform and billing."""
+    periods = limits.storage_limit_history(read_ledger(spark, data_dir), read_groups(spark, data_dir))
+    return store.write_derived(periods, "storage_limit_history")
+
+
 def reallocate_customer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the planned reallocation and write the new node history."""
     history = read_nodes(spark, data_dir)

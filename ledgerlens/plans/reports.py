@@ -13,7 +13,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import (
-    activity, allocation, approx, balances, cohorts, experiment, forecast, growth, ledger, nodes, reallocation, segments,
+    activity, allocation, approx, balances, cohorts, experiment, forecast, growth, ledger, limits, nodes, reallocation, segments,
 )
 from ledgerlens.sources.tables import read_groups, read_ledger, read_nodes, read_regions
 
@@ -332,3 +332,8 @@ def customer_balance_segments_profile(spark: SparkSession, data_dir: str) -> Dat
     """Size, mean behaviour and storage of each customer segment."""
     txns = read_ledger(spark, data_dir)
     return segments.segment_profile(segments.customer_balance_segments(txns), txns)
+
+
+def allocation_option_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage that the two monthly options give beyond or below what daily balances earn."""
+    return limits.allocation_option_fit(read_ledger(spark, data_dir))
