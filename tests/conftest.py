@@ -35,6 +35,11 @@ def small_dir():
     return f"{data_root()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return f"{data_root()}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     path = f"{data_root()}/odd"

@@ -6,7 +6,6 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from ledgerlens.operators import approx, balances, forecast, nodes, segments
 from ledgerlens.sources.tables import read_ledger, read_nodes, read_regions
 
@@ -103,9 +102,8 @@ def test_demand_forecast_fades_growth_by_the_median_share(spark):
         assert math.isclose(got[region].next, math.expm1(values[-1] + growth * 0.75), rel_tol=1e-9)
 
 
-def test_demand_forecast_beats_repeating_the_last_month(spark):
-    data_dir = f"{data_root()}/sf0.01"
-    regions = [r[0] for r in read_regions(spark, data_dir).select("region_id").collect()]
-    out = forecast.forecast_storage_demand(read_ledger(spark, data_dir), read_nodes(spark, data_dir)).where(F.col("region_id").isin(regions))
+def test_demand_forecast_beats_repeating_the_last_month(spark, medium_dir):
+    regions = [r[0] for r in read_regions(spark, medium_dir).select("region_id").collect()]
+    out = forecast.forecast_storage_demand(read_ledger(spark, medium_dir), read_nodes(spark, medium_dir)).where(F.col("region_id").isin(regions))
     errors = {r.region_id: (r.holdout_abs_error, r.repeated_abs_error) for r in out.collect()}
     assert len(errors) == 5 and all(learned < repeated for learned, repeated in errors.values())
