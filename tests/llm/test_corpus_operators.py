@@ -92,6 +92,11 @@ def test_quality_scores_equal_plain_log_ratios(spark):
     assert sum(judged[i].kept for i in range(60, 90) if i % 3) >= 18
 
 
+def test_every_trusted_document_is_learned_from(spark):
+    ids = spark.range(60_000).selectExpr("id AS doc_id")
+    assert quality.pick_trusted(ids.union(ids)).count() == 60_000
+
+
 def test_shards_are_even_gapless_and_do_not_depend_on_partitions(docs):
     first = sharding.shard_rows(docs, 8).collect()
     again = sharding.shard_rows(docs.repartition(7), 8).collect()
