@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import KNOWN_TYPES, canonical_type, signed_amount
 from ledgerlens.operators.sequence import dense_sequence
+from ledgerlens.session import dealt_by
 
 # A block spans 2**16 consecutive posting ids: at most 65,536 rows per block.
 BLOCK_BITS = 16
@@ -39,9 +40,7 @@ def distinct_ledger(txns: DataFrame) -> DataFrame:
     de-duplication and every later per-block step reuse that partitioning.
     Adds ``blk`` and ``amount`` (the signed amount).
     """
-    return (txns.select(*LEDGER_COLUMNS)
-            .withColumn("blk", block_of())
-            .repartition("customer_id", "txn_date", "blk")
+    return (dealt_by(txns.select(*LEDGER_COLUMNS).withColumn("blk", block_of()), "customer_id", "txn_date", "blk")
             .dropDuplicates()
             .withColumn("amount", signed_amount()))
 
