@@ -46,8 +46,8 @@ def distinct_ledger(txns: DataFrame) -> DataFrame:
 
 
 def distinct_rows(txns: DataFrame) -> DataFrame:
-    """One copy of each ledger row, with no particular partitioning."""
-    return txns.select(*LEDGER_COLUMNS).dropDuplicates()
+    """One copy of each ledger row."""
+    return dealt_by(txns.select(*LEDGER_COLUMNS), *LEDGER_COLUMNS).dropDuplicates()
 
 
 def clean_ledger(txns: DataFrame) -> DataFrame:

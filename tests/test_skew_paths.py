@@ -89,5 +89,5 @@ def test_ledger_is_scanned_once_and_never_gathered_in_one_task(spark, small_dir)
 def test_ledger_rows_are_spread_over_all_partitions(spark, small_dir):
     """Merged partitions would let one task sort a share of the ledger that grows with it."""
     txns = read_ledger(spark, small_dir)
-    for rows in (ledger.distinct_ledger(txns),):
+    for rows in (ledger.distinct_ledger(txns), ledger.distinct_rows(txns)):
         assert rows.select(F.spark_partition_id()).distinct().count() == 8
