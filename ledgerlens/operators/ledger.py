@@ -83,7 +83,7 @@ def ledger_quality_checks(txns: DataFrame) -> DataFrame:
                    F.count_if(F.col("txn_amount").isNull()).alias("null_amount"),
                    F.count_if(F.col("txn_amount") == 0).alias("zero_amount"),
                    F.count_if(F.col("id_transaction") > F.col("min_later_id")).alias("late_posting")))
-    repeated = (txns.groupBy(*LEDGER_COLUMNS).count()
+    repeated = (dealt_by(txns.select(*LEDGER_COLUMNS), *LEDGER_COLUMNS).groupBy(*LEDGER_COLUMNS).count()
                 .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row")))
     wide = checks.crossJoin(repeated)
     names = ["repeated_row", "null_type", "noncanonical_type", "unknown_type",
