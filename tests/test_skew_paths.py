@@ -91,3 +91,11 @@ def test_ledger_rows_are_spread_over_all_partitions(spark, small_dir):
     txns = read_ledger(spark, small_dir)
     for rows in (ledger.distinct_ledger(txns), ledger.distinct_rows(txns)):
         assert rows.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_checks_and_occupancy_spread_their_rows_over_all_partitions(spark, small_dir):
+    from ledgerlens.plans import reports
+    for name in ("ledger_quality_checks", "daily_node_occupancy"):
+        plan = _plan(getattr(reports, name)(spark, small_dir))
+        dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+        assert dealt and all(", 8)" in line for line in dealt), name
