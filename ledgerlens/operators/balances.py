@@ -43,13 +43,19 @@ def running_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
     (at most 2**16 rows), blocks within a customer-day, and days within a
     customer (bounded by the calendar).
     """
-    rows = distinct_ledger(_only(txns, customer_ids))
+    return running_balance_of_blocks(distinct_ledger(_only(txns, customer_ids)))
+
+
+def running_balance_of_blocks(rows: DataFrame) -> DataFrame:
+    """``running_balance`` of rows that ``distinct_ledger`` has placed in blocks."""
     block_key = ["customer_id", "txn_date", "blk"]
     blocks = rows.groupBy(*block_key).agg(F.sum("amount").alias("block_sum"))
-    in_day = blocks.withColumn("in_day", F.coalesce(F.sum("block_sum").over(
-        Window.partitionBy("customer_id", "txn_date").orderBy("blk").rowsBetween(*_BEFORE)),
-        F.lit(0).cast("long")))
-    days = blocks.groupBy("customer_id", "txn_date").agg(F.sum("block_sum").alias("day_sum"))
+    # Blocks and days come from the same window, so the blocks are shuffled once for both. Only
+    # a day's first block has no sum before it.
+    day = Window.partitionBy("customer_id", "txn_date")
+    in_day = (blocks.withColumn("before", F.sum("block_sum").over(day.orderBy("blk").rowsBetween(*_BEFORE)))
+              .withColumn("day_sum", F.sum("block_sum").over(day)))
+    days = in_day.where(F.col("before").isNull())
     day_offsets = days.select("customer_id", "txn_date", F.coalesce(F.sum("day_sum").over(
         Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(*_BEFORE)),
         F.lit(0).cast("long")).alias("day_offset"))
@@ -57,7 +63,7 @@ def running_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
                            F.col("txn_date").alias("d_txn_date"), "day_offset")
     offsets = (in_day.join(d, [in_day["customer_id"].eqNullSafe(d["d_customer_id"]),
                                in_day["txn_date"].eqNullSafe(d["d_txn_date"])])
-               .select(*block_key, (F.col("day_offset") + F.col("in_day")).alias("offset")))
+               .select(*block_key, (F.col("day_offset") + F.coalesce("before", F.lit(0))).alias("offset")))
     local = rows.withColumn("local", F.sum("amount").over(
         Window.partitionBy(*block_key).orderBy("id_transaction").rowsBetween(*_UP_TO)))
     # A null-safe key match adds no inferred not-null filters to one side only,

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.columns import floor_zero, month_start, signed_amount
-from ledgerlens.operators.balances import running_balance
-from ledgerlens.operators.ledger import LEDGER_COLUMNS
+from ledgerlens.functions.columns import floor_zero, month_start
+from ledgerlens.operators.balances import running_balance, running_balance_of_blocks
+from ledgerlens.operators.ledger import LEDGER_COLUMNS, distinct_ledger
 from ledgerlens.sources.tables import CUSTOMER_TRANSACTIONS_SCHEMA
 from ledgerlens.streaming.store import (committed_attempts, latest_snapshot, latest_versions, read_store,
-                                        snapshot_folder, stream_reader_target, write_batch)
+                                        readable_parts, snapshot_folder, stream_reader_target, write_batch)
 
 STORE_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType(), True),
@@ -65,56 +65,63 @@ def _entries(kind: str, df: DataFrame, **cols) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, root: str, outputs: tuple[str, ...]) -> None:
     """Fold one micro-batch of ledger rows into the store at ``root``."""
     spark = batch.sparkSession
-    rows = batch.select(*LEDGER_COLUMNS).dropDuplicates().persist()
+    rows = distinct_ledger(batch).persist()
     try:
         # One scalar per batch: the earliest day it touches bounds which stored
         # months can hold copies of its rows or balances it changes.
         first_day = rows.agg(F.min("txn_date")).first()[0]
         if first_day is None:
             return
-        earlier = read_store(spark, root, STORE_SCHEMA, before_batch=batch_id,
-                             extra_partitions=MONTH_PARTITION)
-        stored_rows = (earlier.where((F.col("kind") == "row")
-                                     & (F.col("part_month") >= F.lit(first_day.replace(day=1))))
-                       .select(*LEDGER_COLUMNS))
-        day_keys = rows.select("customer_id", "txn_date").distinct()
-        seen = stored_rows.join(day_keys, ["customer_id", "txn_date"], "left_semi").select("id_transaction")
-        new = rows.join(seen, "id_transaction", "left_anti").withColumn("amount", signed_amount())
-
-        flows = (new.groupBy("customer_id", "txn_date")
-                 .agg(F.sum("amount").alias("value"), F.max("id_transaction").alias("id_transaction")))
-        starts = new.groupBy("customer_id").agg(F.min("txn_date").alias("from_date"))
-
-        # Flows of earlier batches of the affected customers (one row per customer-day per batch).
-        old_flows = (earlier.where(F.col("kind") == "flow")
-                     .select("customer_id", "txn_date", "id_transaction", F.col("value").alias("flow"))
-                     .join(starts, "customer_id"))
-        prior = (old_flows.where(F.col("txn_date") < F.col("from_date"))
-                 .groupBy("customer_id").agg(F.sum("flow").alias("prior")))
+        # The first batch of a store has nothing to be compared with or added to.
+        is_first = readable_parts(spark, root, before_batch=batch_id) == (None, [])
+        new = rows
+        if not is_first:
+            earlier = read_store(spark, root, STORE_SCHEMA, before_batch=batch_id,
+                                 extra_partitions=MONTH_PARTITION)
+            stored_rows = (earlier.where((F.col("kind") == "row")
+                                         & (F.col("part_month") >= F.lit(first_day.replace(day=1))))
+                           .select(*LEDGER_COLUMNS))
+            day_keys = rows.select("customer_id", "txn_date").distinct()
+            seen = stored_rows.join(day_keys, ["customer_id", "txn_date"], "left_semi").select("id_transaction")
+            new = rows.join(seen, "id_transaction", "left_anti")
+            starts = new.groupBy("customer_id").agg(F.min("txn_date").alias("from_date"))
+            # Flows of earlier batches of the affected customers (one row per customer-day per batch).
+            old_flows = (earlier.where(F.col("kind") == "flow")
+                         .select("customer_id", "txn_date", F.col("value").alias("flow"))
+                         .join(starts, "customer_id"))
+
+        flows = new.groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("value"))
         parts = [_entries("row", new.select(*LEDGER_COLUMNS, F.col("amount").alias("value"))),
                  _entries("flow", flows)]
 
         if "balance" in outputs:
-            affected = (stored_rows.join(starts, "customer_id")
-                        .where(F.col("txn_date") >= F.col("from_date"))
-                        .select(*LEDGER_COLUMNS)
-                        .unionByName(new.select(*LEDGER_COLUMNS)))
-            rb = (running_balance(affected).join(prior, "customer_id", "left")
-                  .withColumn("value", F.col("running_balance") + F.coalesce("prior", F.lit(0))))
+            if is_first:
+                rb = running_balance_of_blocks(new).withColumn("value", F.col("running_balance"))
+            else:
+                affected = (stored_rows.join(starts, "customer_id")
+                            .where(F.col("txn_date") >= F.col("from_date"))
+                            .select(*LEDGER_COLUMNS)
+                            .unionByName(new.select(*LEDGER_COLUMNS)))
+                prior = (old_flows.where(F.col("txn_date") < F.col("from_date"))
+                         .groupBy("customer_id").agg(F.sum("flow").alias("prior")))
+                rb = (running_balance(affected).join(prior, "customer_id", "left")
+                      .withColumn("value", F.col("running_balance") + F.coalesce("prior", F.lit(0))))
             parts.append(_entries("balance", rb))
 
         if "month" in outputs or "customer" in outputs:
-            all_flows = (old_flows.select("customer_id", "txn_date", "flow")
-                         .unionByName(flows.select("customer_id", "txn_date", F.col("value").alias("flow"))))
+            all_flows = new.select("customer_id", "txn_date", F.col("amount").alias("flow"))
+            if not is_first:
+                all_flows = all_flows.unionByName(old_flows.select("customer_id", "txn_date", "flow"))
             if "month" in outputs:
-                month_from = starts.select("customer_id", month_start("from_date").alias("from_month"))
                 per_month = (all_flows.groupBy("customer_id", month_start("txn_date").alias("txn_month"))
                              .agg(F.sum("flow").alias("month_balance"))
                              .withColumn("closing", F.sum("month_balance").over(
                                  Window.partitionBy("customer_id").orderBy("txn_month")
-                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                             .join(month_from, "customer_id")
-                             .where(F.col("txn_month") >= F.col("from_month")))
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+                if not is_first:
+                    month_from = starts.select("customer_id", month_start("from_date").alias("from_month"))
+                    per_month = (per_month.join(month_from, "customer_id")
+                                 .where(F.col("txn_month") >= F.col("from_month")))
                 parts.append(_entries("month", per_month, txn_date=F.col("txn_month"),
                                       value=F.col("month_balance"), value2=F.col("closing")))
             if "customer" in outputs:
@@ -143,25 +150,29 @@ def start_balance_stream(stream: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
+def _current(spark: SparkSession, root: str, kind: str, keys: list[str]) -> DataFrame:
+    """The latest entry of every key; a single batch or snapshot holds each key once."""
+    entries = read_store(spark, root, STORE_SCHEMA, kinds=[kind], extra_partitions=MONTH_PARTITION)
+    snapshot, attempts = readable_parts(spark, root)
+    return entries if len(attempts) + (snapshot is not None) == 1 else latest_versions(entries, keys)
+
+
 def running_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current running balance of every posting id in the store."""
-    b = read_store(spark, root, STORE_SCHEMA, kinds=["balance"], extra_partitions=MONTH_PARTITION)
-    return latest_versions(b, ["id_transaction"]).select(
+    return _current(spark, root, "balance", ["id_transaction"]).select(
         "customer_id", "txn_date", "id_transaction", F.col("value").alias("running_balance"))
 
 
 def monthly_balances(spark: SparkSession, root: str) -> DataFrame:
     """Current month net flow and closing balance per customer and month."""
-    m = read_store(spark, root, STORE_SCHEMA, kinds=["month"], extra_partitions=MONTH_PARTITION)
-    return latest_versions(m, ["customer_id", "txn_date"]).select(
+    return _current(spark, root, "month", ["customer_id", "txn_date"]).select(
         "customer_id", F.col("txn_date").alias("txn_month"),
         F.col("value").alias("month_balance"), F.col("value2").alias("closing_balance"))
 
 
 def current_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Current balance and floored allocation per customer."""
-    c = read_store(spark, root, STORE_SCHEMA, kinds=["customer"], extra_partitions=MONTH_PARTITION)
-    return latest_versions(c, ["customer_id"]).select(
+    return _current(spark, root, "customer", ["customer_id"]).select(
         "customer_id", F.col("value").alias("balance"), F.col("value2").alias("data_allocated"))
 
 

@@ -93,6 +93,14 @@ def latest_snapshot(spark: SparkSession, root: str, before_batch: int | None = N
     return max(usable) if usable else None
 
 
+def readable_parts(spark: SparkSession, root: str, before_batch: int | None = None):
+    """What readers take: the newest snapshot, if any, and one attempt of every later batch."""
+    snap = latest_snapshot(spark, root, before_batch)
+    lower = snap[0] if snap else -1
+    return snap, [(b, a) for b, a in committed_attempts(spark, root)
+                  if b > lower and (before_batch is None or b < before_batch)]
+
+
 def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
                before_batch: int | None = None, kinds: list[str] | None = None,
                extra_partitions: list[T.StructField] | None = None) -> DataFrame:
@@ -100,10 +108,7 @@ def read_store(spark: SparkSession, root: str, data_schema: T.StructType,
     later batch; optionally only what precedes ``before_batch``."""
     extra = list(extra_partitions or [])
     schema = T.StructType(list(data_schema.fields) + PARTITION_FIELDS + extra)
-    snap = latest_snapshot(spark, root, before_batch)
-    lower = snap[0] if snap else -1
-    attempts = [(b, a) for b, a in committed_attempts(spark, root)
-                if b > lower and (before_batch is None or b < before_batch)]
+    snap, attempts = readable_parts(spark, root, before_batch)
     parts = []
     if attempts:
         folders = [f"{root}/batch_id={batch}/attempt={attempt}" for batch, attempt in attempts]
@@ -129,8 +134,9 @@ def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
     """Of several versions of a key, the one written by the latest batch.
 
     A grouped ``max_by`` with map-side partial aggregation, so a key restated
-    by every batch never gathers all its versions in one task.
+    by every batch never gathers all its versions in one task. One ``max_by`` per
+    column lets Spark leave out columns that the caller doesn't use, and
+    aggregate numbers and dates without sorting.
     """
     values = [c for c in df.columns if c not in keys]
-    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return df.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])

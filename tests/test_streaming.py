@@ -108,3 +108,15 @@ def test_late_rows_do_not_depend_on_batches(spark, small_dir, scratch):
         for i in range(batches):
             ledger_stream.process_batch(txns.where(F.col("id_transaction") % batches == i), i, store, ())
         assert {tuple(r) for r in ledger_stream.late_arrivals_by_month(spark, store).collect()} == want
+
+
+def test_one_batch_is_neither_compared_with_earlier_ones_nor_shuffled_again(spark, small_dir, scratch):
+    """What a ledger arriving at once writes holds every key once, so reading it takes no exchange."""
+    store = f"{scratch}/first-batch-{uuid.uuid4().hex}"
+    txns = read_ledger(spark, small_dir)
+    ledger_stream.process_batch(txns, 0, store, ("balance", "month"))
+    balance, month = ledger_stream.running_balances(spark, store), ledger_stream.monthly_balances(spark, store)
+    for table in (balance, month):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert same(balance, balances.running_balance(txns).drop("amount"))
+    assert same(month, balances.monthly_balances(txns))
