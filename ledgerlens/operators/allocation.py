@@ -163,10 +163,8 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
               .groupBy("from_date").agg(F.sum("delta").alias("delta"))
               .withColumnRenamed("from_date", "day"))
     # The calendar runs from the first active day to the horizon: one row per day.
-    calendar = (seg.groupBy("from_date").agg(F.max("horizon").alias("horizon"))
-                .agg(F.min("from_date").alias("first_day"), F.max("horizon").alias("horizon"))
-                .select(F.explode(F.sequence("first_day", F.last_day("horizon"))).alias("day"),
-                        "horizon"))
+    calendar = (B.ledger_span(txns, horizon).where(F.col("first_day") <= F.col("horizon"))
+                .select(F.explode(F.sequence("first_day", F.last_day("horizon"))).alias("day"), "horizon"))
     totals = (calendar.join(deltas, "day", "left")
               .withColumn("total", F.sum(F.coalesce("delta", F.lit(0))).over(
                   Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -178,7 +176,10 @@ def allocation_peak(txns: DataFrame, horizon=None) -> DataFrame:
 
 
 def stated_requirements(txns: DataFrame) -> DataFrame:
-    """Storage per month that each of the three options needs as stated: txn_month, option_id, data_allocated."""
+    """Storage per month that each of the three options needs as stated: txn_month, option_id, data_allocated.
+
+    ``txns`` is a ledger or its ``balances.day_totals``, which the options then share.
+    """
     total = F.col("total_positive_data_allocated_per_month")
     options = [(1, allocation_previous_month(txns), total), (2, allocation_trailing_average(txns), total),
                (3, allocation_peak(txns), F.col("peak_data_allocated"))]

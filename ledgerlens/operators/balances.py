@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import floor_zero, month_start, signed_amount, trunc_div
 from ledgerlens.operators.ledger import distinct_ledger
+from ledgerlens.session import dealt_by
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO = (Window.unboundedPreceding, Window.currentRow)
@@ -119,6 +120,23 @@ def monthly_average_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
                     "number_of_transactions"))
 
 
+def day_totals(ledger: DataFrame, *keys: str) -> DataFrame:
+    """Signed total per customer, day and ``keys`` of a ledger that holds one copy of each row.
+
+    Month-end, average and peak balances take these totals in place of the ledger.
+    """
+    return ledger.groupBy("customer_id", "txn_date", *keys).agg(F.sum(signed_amount()).alias("amount"))
+
+
+def _flow_rows(txns: DataFrame) -> DataFrame:
+    """Rows whose ``amount`` adds up to every customer's flows: distinct ledger rows, or ``day_totals``.
+
+    A customer has few totals, bounded by the calendar, so these are dealt by
+    customer and every later step shares that one shuffle.
+    """
+    return dealt_by(txns, "customer_id") if "amount" in txns.columns else distinct_ledger(txns)
+
+
 def default_horizon(txns: DataFrame) -> DataFrame:
     """One-row frame: the last day of the month of the latest txn_date."""
     return ledger_span(txns).select("horizon")
@@ -160,7 +178,7 @@ def dense_months(txns: DataFrame, horizon=None) -> DataFrame:
     """``month_end_balances_dense`` plus ``ledger_first_day``, the ledger's first txn_date, and
     ``active``: whether the customer has a ledger row in the month."""
     h = ledger_span(txns, horizon)
-    rows = distinct_ledger(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
+    rows = _flow_rows(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
     flows = (rows.groupBy("customer_id", month_start("txn_date").alias("txn_month"))
              .agg(F.sum("amount").alias("month_balance"), F.first("horizon").alias("horizon"),
                   F.first("first_day").alias("ledger_first_day")))
@@ -188,7 +206,7 @@ def balance_segments(txns: DataFrame, horizon=None) -> DataFrame:
     allocations, without materialising one row per customer and day.
     """
     h = ledger_span(txns, horizon)
-    rows = distinct_ledger(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
+    rows = _flow_rows(txns).crossJoin(F.broadcast(h)).where(F.col("txn_date") <= F.col("horizon"))
     days = (rows.groupBy("customer_id", "txn_date")
             .agg(F.sum("amount").alias("day_flow"), F.first("horizon").alias("horizon"),
                  F.first("first_day").alias("ledger_first_day")))

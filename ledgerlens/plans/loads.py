@@ -86,8 +86,10 @@ def customer_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_storage_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then write the monthly storage of the three options beside the figures without the feed."""
-    now = allocation.stated_requirements(ledger_after_load(spark, data_dir))
-    before = allocation.stated_requirements(read_ledger(spark, data_dir)).withColumnRenamed("data_allocated", "previous_data_allocated")
+    loaded = ledger_after_load(spark, data_dir).withColumn("posted", F.col("feed_ref").isNull())
+    totals = store.write_derived(balances.day_totals(loaded, "posted"), "ledger_day_totals")
+    now = allocation.stated_requirements(totals.drop("posted"))
+    before = allocation.stated_requirements(totals.where("posted").drop("posted")).withColumnRenamed("data_allocated", "previous_data_allocated")
     return store.write_derived(now.join(before, ["txn_month", "option_id"], "left"), "storage_requirements")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.ledger import LEDGER_COLUMNS, distinct_rows
 from ledgerlens.session import cut_lineage, warehouse_root
 from ledgerlens.sources import feed as feed_ops
 from ledgerlens.sources.tables import TXN_FEED_SCHEMA, read_feed, read_ledger, table_path
@@ -158,6 +159,5 @@ def load_feed(spark: SparkSession, data_dir: str) -> str:
 
 def full_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """One copy of each posted row, and all rows that loads have added; ``feed_ref`` is NULL for the former."""
-    columns = ["customer_id", "txn_date", "txn_type", "txn_amount", "id_transaction"]
-    return (ledger.select(*columns).dropDuplicates().withColumn("feed_ref", F.lit(None).cast("string"))
-            .unionByName(loaded.select(*columns, "feed_ref")))
+    return (distinct_rows(ledger).withColumn("feed_ref", F.lit(None).cast("string"))
+            .unionByName(loaded.select(*LEDGER_COLUMNS, "feed_ref")))

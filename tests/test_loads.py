@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import balances
+from ledgerlens.operators import allocation, balances, ledger
 from ledgerlens.plans import loads
 from ledgerlens.sources import appends, store
 from ledgerlens.sources import feed as feed_ops
@@ -103,3 +103,16 @@ def test_written_bank_tables_read_back_unchanged(spark, odd_dir):
     written = loads.normalize_node_intervals(spark, odd_dir)
     assert written.count() == read_nodes(spark, odd_dir).count()
     assert written.where(F.col("end_date") == F.lit("9999-12-31").cast("date")).count() == 0
+
+
+def test_day_totals_give_the_stated_requirements_of_their_ledger_in_one_shuffle(spark, small_dir):
+    txns = read_ledger(spark, small_dir)
+    totals = balances.day_totals(ledger.distinct_rows(txns)).localCheckpoint()
+    got, want = allocation.stated_requirements(totals), allocation.stated_requirements(txns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = allocation.stated_requirements(totals)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum("REPARTITION_BY_NUM" in line and "Reused" not in line for line in plan.splitlines()) == 1
