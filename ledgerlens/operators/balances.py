@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import floor_zero, month_start, signed_amount, trunc_div
-from ledgerlens.operators.ledger import distinct_ledger
+from ledgerlens.operators.ledger import BLOCK_KEY, CUSTOMER_KEY, DAY_KEY, distinct_ledger
 from ledgerlens.session import dealt_by
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -49,29 +49,23 @@ def running_balance(txns: DataFrame, customer_ids=None) -> DataFrame:
 
 def running_balance_of_blocks(rows: DataFrame) -> DataFrame:
     """``running_balance`` of rows that ``distinct_ledger`` has placed in blocks."""
-    block_key = ["customer_id", "txn_date", "blk"]
-    blocks = rows.groupBy(*block_key).agg(F.sum("amount").alias("block_sum"))
+    # Every step keeps the session's number of partitions: most blocks hold one row, so there are
+    # nearly as many blocks and days as ledger rows.
+    blocks = dealt_by(rows.groupBy(*BLOCK_KEY).agg(F.sum("amount").alias("block_sum")), *DAY_KEY)
     # Blocks and days come from the same window, so the blocks are shuffled once for both. Only
     # a day's first block has no sum before it.
-    day = Window.partitionBy("customer_id", "txn_date")
+    day = Window.partitionBy(*DAY_KEY)
     in_day = (blocks.withColumn("before", F.sum("block_sum").over(day.orderBy("blk").rowsBetween(*_BEFORE)))
               .withColumn("day_sum", F.sum("block_sum").over(day)))
-    days = in_day.where(F.col("before").isNull())
-    day_offsets = days.select("customer_id", "txn_date", F.coalesce(F.sum("day_sum").over(
-        Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(*_BEFORE)),
+    days = dealt_by(in_day.where(F.col("before").isNull()).select(*DAY_KEY, "day_sum"), *CUSTOMER_KEY)
+    day_offsets = days.select(*DAY_KEY, F.coalesce(F.sum("day_sum").over(
+        Window.partitionBy(*CUSTOMER_KEY).orderBy("day").rowsBetween(*_BEFORE)),
         F.lit(0).cast("long")).alias("day_offset"))
-    d = day_offsets.select(F.col("customer_id").alias("d_customer_id"),
-                           F.col("txn_date").alias("d_txn_date"), "day_offset")
-    offsets = (in_day.join(d, [in_day["customer_id"].eqNullSafe(d["d_customer_id"]),
-                               in_day["txn_date"].eqNullSafe(d["d_txn_date"])])
-               .select(*block_key, (F.col("day_offset") + F.coalesce("before", F.lit(0))).alias("offset")))
+    offsets = in_day.join(day_offsets, DAY_KEY).select(
+        *BLOCK_KEY, (F.col("day_offset") + F.coalesce("before", F.lit(0))).alias("offset"))
     local = rows.withColumn("local", F.sum("amount").over(
-        Window.partitionBy(*block_key).orderBy("id_transaction").rowsBetween(*_UP_TO)))
-    # A null-safe key match adds no inferred not-null filters to one side only,
-    # so both sides keep the same plan and share a single scan and shuffle.
-    o = offsets.select(*[F.col(k).alias(f"o_{k}") for k in block_key], "offset")
-    cond = [local[k].eqNullSafe(o[f"o_{k}"]) for k in block_key]
-    return (local.join(o, cond)
+        Window.partitionBy(*BLOCK_KEY).orderBy("id_transaction").rowsBetween(*_UP_TO)))
+    return (local.join(offsets, BLOCK_KEY)
             .select("customer_id", "txn_date", "id_transaction",
                     (F.col("offset") + F.col("local")).alias("running_balance"),
                     "amount"))

@@ -4,8 +4,8 @@ and dense sequence ids.
 Repeated deliveries of a ledger row are identical in every column, posting id
 included, so every analysis first keeps one copy of each row.
 
-Block layout. Ledger rows are placed in blocks keyed by
-``(customer_id, txn_date, id_transaction >> BLOCK_BITS)``. Posting ids are
+Block layout. Ledger rows are placed in blocks keyed by customer, day and
+``id_transaction >> BLOCK_BITS`` (``BLOCK_KEY``). Posting ids are
 unique per distinct row, so a block never holds more than ``2**BLOCK_BITS``
 rows, however much of the ledger one customer or one day owns. Running sums
 are computed inside blocks and stitched together with per-customer block
@@ -27,6 +27,14 @@ BLOCK_BITS = 16
 
 LEDGER_COLUMNS = ["customer_id", "txn_date", "txn_type", "txn_amount", "id_transaction"]
 
+# Keys of customers, their days and blocks. None is ever NULL, so plain joins by them keep every row and its partition.
+CUSTOMER_KEY = ["account", "no_account"]
+DAY_KEY = [*CUSTOMER_KEY, "day"]
+BLOCK_KEY = [*DAY_KEY, "blk"]
+# Day and block of rows without a date or posting id: before all others, as NULLs sort.
+NO_DAY = -2**31
+NO_BLOCK = -2**63
+
 
 def block_of(id_col: str = "id_transaction") -> F.Column:
     """Block number of a posting id; blocks are contiguous id ranges."""
@@ -36,13 +44,18 @@ def block_of(id_col: str = "id_transaction") -> F.Column:
 def distinct_ledger(txns: DataFrame) -> DataFrame:
     """One copy of each ledger row, hash-partitioned by block.
 
-    The rows are shuffled once by ``(customer_id, txn_date, blk)``; the
-    de-duplication and every later per-block step reuse that partitioning.
-    Adds ``blk`` and ``amount`` (the signed amount).
+    The rows are shuffled once by ``BLOCK_KEY``; the de-duplication and every
+    later per-block step reuse that partitioning. Adds the columns of
+    ``BLOCK_KEY`` and ``amount`` (the signed amount).
     """
-    return (dealt_by(txns.select(*LEDGER_COLUMNS).withColumn("blk", block_of()), "customer_id", "txn_date", "blk")
-            .dropDuplicates()
-            .withColumn("amount", signed_amount()))
+    keyed = txns.select(
+        F.coalesce("customer_id", F.lit(0)).alias("account"), F.col("customer_id").isNull().alias("no_account"),
+        F.coalesce(F.unix_date("txn_date"), F.lit(NO_DAY)).alias("day"), F.coalesce(block_of(), F.lit(NO_BLOCK)).alias("blk"),
+        "txn_type", "txn_amount", "id_transaction")
+    return dealt_by(keyed, *BLOCK_KEY).dropDuplicates().select(
+        F.when(~F.col("no_account"), F.col("account")).alias("customer_id"),
+        F.when(F.col("day") != NO_DAY, F.date_from_unix_date("day")).alias("txn_date"),
+        "txn_type", "txn_amount", "id_transaction", *BLOCK_KEY, signed_amount().alias("amount"))
 
 
 def distinct_rows(txns: DataFrame) -> DataFrame:

@@ -99,3 +99,13 @@ def test_checks_and_occupancy_spread_their_rows_over_all_partitions(spark, small
         plan = _plan(getattr(reports, name)(spark, small_dir))
         dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
         assert dealt and all(", 8)" in line for line in dealt), name
+
+
+def test_running_balances_keep_all_partitions(spark, small_dir):
+    """Merged partitions would let one task join a share of the ledger that grows with it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        running = balances.running_balance(read_ledger(spark, small_dir))
+        assert running.select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
