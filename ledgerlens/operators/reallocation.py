@@ -12,6 +12,7 @@ from ledgerlens.functions.columns import floor_zero, month_start, signed_amount
 from ledgerlens.operators.balances import current_balances
 from ledgerlens.operators.ledger import distinct_rows
 from ledgerlens.operators.nodes import current_node_assignment
+from ledgerlens.session import dealt_by
 
 #: A node's customers are summed up in so many parts, so that no task orders a whole node.
 PARTS = 4096
@@ -157,7 +158,8 @@ def reallocated_nodes(nodes: DataFrame, plan: DataFrame, move_date=None) -> Data
     moving = plan.where("to_node_id <> from_node_id").crossJoin(F.broadcast(day))
     columns = ["customer_id", "region_id", "node_id", "start_date", "end_date"]
     is_open = F.col("end_date").isNull() | (F.col("end_date") == F.lit("9999-12-31").cast("date"))
-    closed = nodes.select(*columns).distinct().join(moving.select("customer_id", "move_date"), "customer_id", "left").withColumn(
+    history = dealt_by(dealt_by(nodes.select(*columns), *columns).distinct(), "customer_id")
+    closed = history.join(moving.select("customer_id", "move_date"), "customer_id", "left").withColumn(
         "end_date", F.when(is_open & F.col("move_date").isNotNull(), F.date_sub("move_date", 1)).otherwise(F.col("end_date")))
     opened = moving.select("customer_id", "region_id", F.col("to_node_id").alias("node_id"), F.col("move_date").alias("start_date"),
                            F.lit("9999-12-31").cast("date").alias("end_date"))

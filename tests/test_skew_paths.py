@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import signed_amount
 from ledgerlens.operators import balances, ledger
-from ledgerlens.sources.tables import read_ledger
+from ledgerlens.operators.reallocation import reallocated_nodes
+from ledgerlens.sources.tables import read_ledger, read_nodes
 
 
 def plain_running_balance(txns):
@@ -109,3 +110,14 @@ def test_running_balances_keep_all_partitions(spark, small_dir):
         assert running.select(F.spark_partition_id()).distinct().count() == 8
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reallocated_history_keeps_all_partitions(spark, small_dir):
+    nodes = read_nodes(spark, small_dir)
+    plan = nodes.select("customer_id", "region_id", F.col("node_id").alias("from_node_id"), F.lit(-1).alias("to_node_id")).limit(0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = reallocated_nodes(nodes, plan, "2030-01-01")
+        assert moved.select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
