@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import signed_amount
 from ledgerlens.operators import balances, ledger
 from ledgerlens.operators.reallocation import reallocated_nodes
-from ledgerlens.sources.tables import read_ledger, read_nodes
+from ledgerlens.sources.tables import read_ledger
 
 
 def plain_running_balance(txns):
@@ -102,18 +102,23 @@ def test_checks_and_occupancy_spread_their_rows_over_all_partitions(spark, small
         assert dealt and all(", 8)" in line for line in dealt), name
 
 
-def test_running_balances_keep_all_partitions(spark, small_dir):
+def test_running_balances_keep_all_partitions(spark):
     """Merged partitions would let one task join a share of the ledger that grows with it."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        running = balances.running_balance(read_ledger(spark, small_dir))
+        txns = spark.range(400).select(
+            (F.col("id") % 50).alias("customer_id"), F.expr("date_add(date'2024-01-01', int(id % 20))").alias("txn_date"),
+            F.lit("deposit").alias("txn_type"), F.lit(1).alias("txn_amount"), F.col("id").alias("id_transaction"))
+        running = balances.running_balance(txns)
         assert running.select(F.spark_partition_id()).distinct().count() == 8
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_reallocated_history_keeps_all_partitions(spark, small_dir):
-    nodes = read_nodes(spark, small_dir)
+def test_reallocated_history_keeps_all_partitions(spark):
+    nodes = spark.range(400).select(
+        F.col("id").alias("customer_id"), F.lit(1).cast("long").alias("region_id"), (F.col("id") % 5).alias("node_id"),
+        F.lit("2024-01-01").cast("date").alias("start_date"), F.lit("9999-12-31").cast("date").alias("end_date"))
     plan = nodes.select("customer_id", "region_id", F.col("node_id").alias("from_node_id"), F.lit(-1).alias("to_node_id")).limit(0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
