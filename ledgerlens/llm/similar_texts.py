@@ -34,6 +34,9 @@ from ledgerlens.session import cut_lineage
 
 #: Sets per key that all others are compared with before those left over are compared with each other.
 LEADERS = 3
+#: Closest sets that each set left over is checked against first, and how many times more in every later turn.
+CLOSEST = 4
+MORE = 8
 #: Sets that a task compares with each other at once, and the most blocks of a key.
 BLOCK_ROWS = 2_000
 BLOCKS = 1_000_000
@@ -190,9 +193,12 @@ def _sets(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([part.column(0).slice(base, len(offsets) - 1), held, sketches], ["set_id", "shingles", "sketch"])
 
 
-def _close_pairs(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets in one cell of one key that their sketches don't tell apart. Rows come sorted by key and cell."""
-    names = ["x_id", "x_n", "x_empty", "y_id", "y_n", "y_empty"]
+def _closest(rule: Rule, most: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every set of a cell the ``most`` closest of those that its sketch doesn't tell from it.
+
+    ``more`` marks sets that have further ones. A pair that is left out has this mark on both sides.
+    Rows come sorted by key and cell.
+    """
     rest = None
     for part in itertools.chain(parts, [None]):
         if part is not None:
@@ -200,26 +206,27 @@ def _close_pairs(rule: Rule, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             rest = table if rest is None else pa.concat_tables([rest, table])
         if rest is None or not rest.num_rows:
             continue
-        key, cell, block, set_id, n, empty, component = (rest.column(i).to_numpy() for i in range(7))
+        key, cell, block, set_id, n, component = (rest.column(i).to_numpy() for i in range(6))
         cuts = np.flatnonzero((key[1:] != key[:-1]) | (cell[1:] != cell[:-1])) + 1
         cuts = np.append(cuts, len(key)) if part is None else cuts
-        found, start = [], 0
+        left, right, more, start = [], [], [], 0
         for end in cuts.tolist():
-            bits = _folded(rest.column(7).slice(start, end - start).to_pylist())
-            for i in range(start, end - 1):
-                j = np.arange(i + 1, end)
-                differ = np.bitwise_count(bits[i - start] ^ bits[i + 1 - start :]).sum(axis=1, dtype=np.int64)
+            bits = _folded(rest.column(6).slice(start, end - start).to_pylist())
+            its = slice(start, end)
+            for i in range(start, end):
+                differ = np.bitwise_count(bits[i - start] ^ bits).sum(axis=1, dtype=np.int64)
                 # A cell of two blocks compares one with the other only.
-                near = (differ <= rule.most_differences(n[i], n[j])) & (component[i] != component[j])
-                near &= (block[i] != block[j]) | (cell[i] == block[i] * (BLOCKS + 1))
-                found += [(i, k) for k in j[near].tolist()]
+                near = (differ <= rule.most_differences(n[i], n[its])) & (component[i] != component[its])
+                near &= (block[i] != block[its]) | (cell[i] == block[i] * (BLOCKS + 1))
+                found = np.flatnonzero(near)
+                if len(found):
+                    nearest = found[np.argsort(differ[found], kind="stable")[:most]]
+                    left.append(np.full(len(nearest), set_id[i]))
+                    right.append(set_id[start + nearest])
+                    more.append(np.full(len(nearest), len(found) > most))
             start = end
-        if found:
-            pair = np.array(found)
-            low = np.where(set_id[pair[:, 0]] < set_id[pair[:, 1]], 0, 1)
-            at = np.arange(len(pair))
-            x, y = pair[at, low], pair[at, 1 - low]
-            yield pa.RecordBatch.from_arrays([pa.array(c[side]) for side in (x, y) for c in (set_id, n, empty)], names)
+        if left:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (left, right, more)], ["set_id", "other", "more"])
         rest = rest.slice(start)
 
 
@@ -238,26 +245,28 @@ def least_shared_keys(small: Column, large: Column, empty: Column, rule: Rule) -
     return F.when(large <= rule.small, 1).otherwise(F.greatest(F.lit(1), classes - differences - empty))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose similarity reaches ``rule.percent``.
+def _sharing_enough(pairs: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (``a``, ``b``) that share as many keys as similar sets do.
 
-    ``pairs`` has one row per key that ``x`` and ``y`` (structs of set and
-    sizes) share; those that share too few are not similar and go unread.
+    ``pairs`` has one row per key that ``x`` and ``y`` (structs of set and sizes) share.
     """
     x, y = F.col("x"), F.col("y")
-    likely = pairs.groupBy("x", "y").agg(F.count("*").alias("keys")).where(
-        F.col("keys") >= least_shared_keys(F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"]), F.least(x["empty"], y["empty"]), rule))
+    return pairs.groupBy("x", "y").agg(F.count("*").alias("keys")).where(
+        F.col("keys") >= least_shared_keys(F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"]), F.least(x["empty"], y["empty"]), rule)
+    ).select(x["set_id"].alias("a"), y["set_id"].alias("b"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) of sets whose similarity reaches ``rule.percent``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
-    return (
-        likely.select(x["set_id"].alias("a"), y["set_id"].alias("b")).join(left, "a").join(right, "b")
-        .where(100 * shared >= rule.percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
-    )
+    return pairs.join(left, "a").join(right, "b").where(
+        100 * shared >= rule.percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
-def _unlinked_pairs(placed: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs ``x``, ``y`` of sets under one key and in different parts whose sketches allow them to be similar.
+def _closest_apart(placed: DataFrame, sets: DataFrame, rule: Rule, most: int) -> DataFrame:
+    """For every set up to ``most`` others (``other``) per key, in other parts, whose sketches allow them to be similar.
 
     Edited copies of one text share keys by the thousand without being similar to
     each other, so their pairs are told apart by sketches inside the tasks. A key
@@ -268,13 +277,35 @@ def _unlinked_pairs(placed: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame
     split = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("item.set_id"), F.col("blocks")).cast("long"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (
         F.least(b, F.col("block")) * BLOCKS + F.greatest(b, F.col("block"))))
-    cells = split.select("key", F.explode(others).alias("cell"), "block", "item.*", "part")
-    rows = cells.join(sets.select("set_id", "sketch"), "set_id").select("key", "cell", "block", "set_id", "n", "empty", "part", "sketch")
-    pairs = rows.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(
-        partial(_close_pairs, rule), "x_id long, x_n long, x_empty long, y_id long, y_n long, y_empty long")
-    return pairs.select(*[
-        F.struct(F.col(f"{side}_id").alias("set_id"), F.col(f"{side}_n").alias("n"), F.col(f"{side}_empty").alias("empty")).alias(side)
-        for side in "xy"])
+    cells = split.select("key", F.explode(others).alias("cell"), "block", "item.set_id", "item.n", "part")
+    rows = cells.join(sets.select("set_id", "sketch"), "set_id").select("key", "cell", "block", "set_id", "n", "part", "sketch")
+    return rows.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(
+        partial(_closest, rule, most), "set_id long, other long, more boolean").groupBy("set_id", "other").agg(F.max("more").alias("more"))
+
+
+def _link_leftovers(near: DataFrame, shared: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """``near`` and further links, so that all similar sets which share a key hang together.
+
+    A set needs one link to a group, not one to each of its members. So every set is
+    checked against the closest ones of other groups only, and again against more of
+    them as long as some are left that still lie in other groups.
+    """
+    by_key = Window.partitionBy("key")
+    most = CLOSEST
+    while True:
+        placed = (
+            shared.join(connected_components(near), F.col("item.set_id") == F.col("node"), "left")
+            .select("key", "item", F.coalesce("component", "item.set_id").alias("part"))
+            .withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low <> high")
+        )
+        found = cut_lineage(_closest_apart(placed, sets, rule, most))
+        pairs = found.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+        near = cut_lineage(near.union(_similar(pairs, sets, rule)))
+        unfinished = found.where("more").select("set_id").distinct()
+        if unfinished.isEmpty():
+            return near
+        shared = cut_lineage(shared.join(unfinished, F.col("item.set_id") == F.col("set_id"), "left_semi"))
+        most *= MORE
 
 
 def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -319,15 +350,9 @@ def group_similar(docs: DataFrame, shingle_words: int = 4, percent: int = 85) ->
     first = [F.min(F.struct(F.xxhash64("item.set_id", F.lit(i)), "item")).over(by_key)["item"] for i in range(LEADERS)]
     leaders = shared.select("key", "item", F.array_distinct(F.array(*first)).alias("leaders")).select(
         F.explode("leaders").alias("leader"), "item").where("leader.set_id <> item.set_id")
-    near = cut_lineage(_similar(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), sets, rule))
-    groups = connected_components(near)
+    near = cut_lineage(_similar(_sharing_enough(leaders.select(F.col("leader").alias("x"), F.col("item").alias("y")), rule), sets, rule))
     # Then sets that share a key and don't hang together yet are compared with each other.
-    placed = (
-        shared.join(groups, F.col("item.set_id") == F.col("node"), "left")
-        .select("key", "item", F.coalesce("component", "item.set_id").alias("part"))
-        .withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low <> high")
-    )
-    groups = connected_components(near.union(_similar(_unlinked_pairs(placed, sets, rule), sets, rule)))
+    groups = connected_components(_link_leftovers(near, shared, sets, rule))
 
     member = named.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "first.doc_id", F.coalesce("component", "set_id").alias("part"))

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -285,3 +286,32 @@ def test_main_text_leaves_out_template_and_asides(spark):
 ])
 def test_main_text_survives_unusual_markup(page, text):
     assert "\n\n".join(block.text for block in dom.main_blocks(dom.parse(page))) == text
+
+
+def test_each_set_is_paired_with_its_closest_ones_only():
+    rule = similar_texts.Rule(4, 85)
+    shingles = np.arange(100, dtype=np.uint64)
+    held = [np.append(shingles, np.uint64(1000 + i)) for i in range(80)]  # all similar to each other
+    sketches = similar_texts.parity_sketches(np.repeat(np.arange(80), 101), np.concatenate(held), 80)
+    same = pa.array(np.zeros(80, np.int64))
+    cell = pa.RecordBatch.from_arrays(
+        [same, same, same, pa.array(range(80)), pa.array([101] * 80), pa.array(range(80)), pa.array(sketches)],
+        ["key", "cell", "block", "set_id", "n", "part", "sketch"])
+
+    def pairs(most):
+        return pa.Table.from_batches(similar_texts._closest(rule, most, iter([cell]))).to_pylist()
+
+    assert len(pairs(4)) == 4 * 80 and all(p["more"] for p in pairs(4))
+    assert len(pairs(79)) == 79 * 80 and not any(p["more"] for p in pairs(79))
+
+
+def test_edited_copies_hang_together_when_few_are_checked_at_once(spark, monkeypatch):
+    for name, value in (("LEADERS", 1), ("CLOSEST", 1), ("MORE", 2)):
+        monkeypatch.setattr(similar_texts, name, value)
+    base, texts = words(prose(300)), []
+    for _ in range(60):
+        copy = list(base)
+        for i in RNG.integers(0, 300, int(RNG.integers(0, 14))):
+            copy[i] = str(RNG.choice(VOCABULARY))
+        texts.append(" ".join(copy))
+    check_similar(spark, texts, 4, 85)
